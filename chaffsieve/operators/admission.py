@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .dedup import keep_first
 from .hamming import near_matches
 
@@ -33,7 +34,7 @@ def matched_fingerprints(
     block_cols = tuple(block_cols)
     pairs = near_matches(
         _distinct_fps(newcomers, fp_col, block_cols),
-        _distinct_fps(corpus, fp_col, block_cols),
+        cut_lineage(_distinct_fps(corpus, fp_col, block_cols)),
         max_distance=max_distance,
         block_cols=block_cols,
     )
@@ -67,8 +68,8 @@ def closest_matches(
 
     Output: the newcomer's columns plus ``match_<order_col>`` and ``distance``.
     """
-    corpus_fps = corpus.groupBy(F.col(fp_col).alias("fingerprint")).agg(
-        F.min(order_col).alias("first")
+    corpus_fps = cut_lineage(
+        corpus.groupBy(F.col(fp_col).alias("fingerprint")).agg(F.min(order_col).alias("first"))
     )
     new_fps = _distinct_fps(newcomers, fp_col, ())
     pairs = near_matches(

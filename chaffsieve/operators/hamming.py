@@ -13,9 +13,12 @@ that can find it, so no post-join distinct is needed. Inputs should be distinct
 fingerprints (per block); callers collapse duplicates first. Optional block columns
 become part of the join key, so pairs never cross blocks.
 
-Skew: a band key shared by many fingerprints makes one large join partition. Adaptive
-query execution splits such partitions (skew join), and the verification filter runs in
-the same stage as the join, so only real pairs leave it.
+Skew: a band key shared by many fingerprints makes one large join partition and a
+quadratic number of candidates inside it. Bits are therefore dealt to bands by how
+evenly they split the fingerprints (measured with one aggregation), so that no band is
+made of near-constant bits; the pigeonhole argument holds for any disjoint bit sets.
+Remaining hot keys are split by adaptive query execution (skew join), and verification
+runs in the join's own stage, so only real pairs leave it.
 """
 
 from __future__ import annotations
@@ -26,10 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.simhash import hamming
+from ..session import with_column_once
 
 
 @dataclass(frozen=True)
 class Band:
+    """A contiguous range of (permuted) fingerprint bits forming one join key."""
+
     shift: int
     width: int
     radius: int
@@ -45,25 +51,84 @@ class Band:
         return F.bit_count(self.key(xor))
 
 
-def band_plan(max_distance: int, bits: int = 64) -> tuple[Band, ...]:
-    """Bands covering ``bits`` bits with radius at most 1 and ``sum(r + 1) >= d + 1``."""
+@dataclass(frozen=True)
+class BandPlan:
+    """Bands over a bit permutation: bit ``order[j]`` of a fingerprint moves to bit j."""
+
+    bands: tuple[Band, ...]
+    order: tuple[int, ...]
+
+    def permute(self, fp: Column) -> Column:
+        if list(self.order) == list(range(64)):
+            return fp
+        out = None
+        for dst, src in enumerate(self.order):
+            bit = F.shiftleft(F.shiftrightunsigned(fp, src).bitwiseAND(F.lit(1)), dst)
+            out = bit if out is None else out.bitwiseOR(bit)
+        return out
+
+
+def band_plan(max_distance: int, bit_order: list[int] | None = None) -> BandPlan:
+    """Bands with radius at most 1 and ``sum(r + 1) >= d + 1``: lossless for distance d.
+
+    ``bit_order`` lists bit positions from most to least informative; they are dealt to
+    the bands in a snake order so that every band gets a similar share of informative
+    bits. Without it, bands are contiguous ranges of the original bits.
+    """
     if max_distance < 0:
         raise ValueError("max_distance must be non-negative")
     slots = max_distance + 1
     n_bands = (slots + 1) // 2
     radii = [1] * (slots // 2) + [0] * (slots % 2)
-    if n_bands > bits:
+    if n_bands > 64:
         raise ValueError("max_distance too large for banded search")
-    base, extra = divmod(bits, n_bands)
+    base, extra = divmod(64, n_bands)
+    widths = [base + (1 if k < extra else 0) for k in range(n_bands)]
+    if bit_order is None:
+        order = list(range(64))
+    else:
+        groups = [[] for _ in range(n_bands)]
+        k, step = 0, 1
+        for pos in bit_order:
+            while len(groups[k]) >= widths[k]:
+                k, step = _next_band(k, step, n_bands)
+            groups[k].append(pos)
+            k, step = _next_band(k, step, n_bands)
+        order = [pos for g in groups for pos in sorted(g)]
     bands, shift = [], 0
-    for k in range(n_bands):
-        width = base + (1 if k < extra else 0)
-        bands.append(Band(shift, width, radii[k]))
+    for width, radius in zip(widths, radii):
+        bands.append(Band(shift, width, radius))
         shift += width
-    return tuple(bands)
+    return BandPlan(tuple(bands), tuple(order))
+
+
+def _next_band(k: int, step: int, n: int) -> tuple[int, int]:
+    """Snake order over bands: 0, 1, ..., n-1, n-1, ..., 0, 0, 1, ..."""
+    nxt = k + step
+    if 0 <= nxt < n:
+        return nxt, step
+    return k, -step
+
+
+def bit_balance_order(df: DataFrame, fp_col: str = "fingerprint") -> list[int]:
+    """Bit positions ordered from most to least balanced over ``df`` (one aggregation).
+
+    A bit that is set in about half of the fingerprints splits them best; a bit that is
+    almost always 0 (as the high bits are for messages of single-character words) adds
+    nothing to a join key and would concentrate rows on a few keys.
+    """
+    fp = F.col(fp_col)
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.shiftrightunsigned(fp, i).bitwiseAND(F.lit(1))).alias(f"b{i}") for i in range(64)],
+    ).first()
+    n = max(int(row["n"]), 1)
+    share = {i: (row[f"b{i}"] or 0) / n for i in range(64)}
+    return sorted(range(64), key=lambda i: (abs(share[i] - 0.5), i))
 
 
 def _exact_keys(fp: Column, bands: tuple[Band, ...]) -> Column:
+    """The band keys of a permuted fingerprint."""
     return F.array(
         *[F.struct(F.lit(k).alias("band"), b.key(fp).alias("key")) for k, b in enumerate(bands)]
     )
@@ -90,13 +155,25 @@ def _first_band(xor: Column, bands: tuple[Band, ...]) -> Column:
     return expr
 
 
-def _side(df, fp, block_cols, payload, keys, suffix):
+def _side(df, fp, block_cols, payload, keys, suffix, plan):
+    """One join side: block, fingerprint, permuted fingerprint, payload, (band, key) rows.
+
+    The permutation is computed once per row, before the band keys are taken from it.
+    """
     cols = [F.col(c).alias(f"{c}") for c in block_cols]
     cols += [F.col(fp).alias(f"fp{suffix}")]
     cols += [F.col(p).alias(f"{p}{suffix}") for p in payload]
-    return df.select(*cols, F.explode(keys(F.col(fp))).alias("bk")).select(
+    permuted = with_column_once(
+        df.select(*cols), f"pfp{suffix}", plan.permute(F.col(f"fp{suffix}"))
+    )
+    return permuted.select(
+        *[c for c in block_cols], f"fp{suffix}", f"pfp{suffix}",
+        *[f"{p}{suffix}" for p in payload],
+        F.explode(keys(F.col(f"pfp{suffix}"))).alias("bk"),
+    ).select(
         *[c for c in block_cols],
         f"fp{suffix}",
+        f"pfp{suffix}",
         *[f"{p}{suffix}" for p in payload],
         F.col("bk.band").alias("band"),
         F.col("bk.key").alias("key"),
@@ -116,6 +193,7 @@ def near_pairs(
     max_distance: int = 7,
     block_cols: tuple[str, ...] = (),
     payload: tuple[str, ...] = (),
+    balance: bool = True,
 ) -> DataFrame:
     """All unordered pairs of distinct fingerprints within ``max_distance`` (self-join).
 
@@ -127,26 +205,27 @@ def near_pairs(
     bit set to 1, so a pair differing by one bit in a band is produced exactly once and a
     pair agreeing on the band is produced in both orders, of which one is kept.
     """
-    bands = band_plan(max_distance)
+    plan = band_plan(max_distance, bit_balance_order(df, fp_col) if balance else None)
+    bands = plan.bands
     block_cols = tuple(block_cols)
-    exact = _side(df, fp_col, block_cols, payload, lambda c: _exact_keys(c, bands), "_x")
-    probe = _side(df, fp_col, block_cols, payload, lambda c: _probe_keys(c, bands), "_p")
+    exact = _side(df, fp_col, block_cols, payload, lambda c: _exact_keys(c, bands), "_x", plan)
+    probe = _side(df, fp_col, block_cols, payload, lambda c: _probe_keys(c, bands), "_p", plan)
     # Keep only "flip a 0 bit up" probes; the identity probe keeps key == own key.
     own_key = F.element_at(
-        F.array(*[b.key(F.col("fp_p")) for b in bands]), F.col("band") + F.lit(1)
+        F.array(*[b.key(F.col("pfp_p")) for b in bands]), F.col("band") + F.lit(1)
     )
     probe = probe.where(F.col("key") >= own_key)
     x, p = exact.alias("x"), probe.alias("p")
     joined = x.join(p, _join_keys(x, p, block_cols), "inner")
-    xor = F.col("x.fp_x").bitwiseXOR(F.col("p.fp_p"))
+    pxor = F.col("x.pfp_x").bitwiseXOR(F.col("p.pfp_p"))
     dist = hamming(F.col("x.fp_x"), F.col("p.fp_p"))
     same_key = F.col("x.key") == F.element_at(
-        F.array(*[b.key(F.col("p.fp_p")) for b in bands]), F.col("x.band") + F.lit(1)
+        F.array(*[b.key(F.col("p.pfp_p")) for b in bands]), F.col("x.band") + F.lit(1)
     )
     keep = (
         (dist <= F.lit(max_distance))
         & (dist > F.lit(0))
-        & (_first_band(xor, bands) == F.col("x.band"))
+        & (_first_band(pxor, bands) == F.col("x.band"))
         & (~same_key | (F.col("x.fp_x") < F.col("p.fp_p")))
     )
     a_is_x = F.col("x.fp_x") < F.col("p.fp_p")
@@ -172,24 +251,27 @@ def near_matches(
     block_cols: tuple[str, ...] = (),
     probe_payload: tuple[str, ...] = (),
     target_payload: tuple[str, ...] = (),
+    balance: bool = True,
 ) -> DataFrame:
     """Every (probe, target) pair within ``max_distance``, equal fingerprints included.
 
     Use the smaller input as ``probes``: it emits the one-bit-flipped keys. Each side
-    should hold each (block, fingerprint) once. Output: block columns, ``probe_fp``,
-    ``target_fp``, payloads with ``_p``/``_t`` suffixes, ``distance``.
+    should hold each (block, fingerprint) once; bands are balanced on the targets. Output:
+    block columns, ``probe_fp``, ``target_fp``, payloads with ``_p``/``_t`` suffixes,
+    ``distance``.
     """
-    bands = band_plan(max_distance)
+    plan = band_plan(max_distance, bit_balance_order(targets, target_fp) if balance else None)
+    bands = plan.bands
     block_cols = tuple(block_cols)
-    p = _side(probes, probe_fp, block_cols, probe_payload, lambda c: _probe_keys(c, bands), "_p")
-    t = _side(
-        targets, target_fp, block_cols, target_payload, lambda c: _exact_keys(c, bands), "_t"
-    )
+    p = _side(probes, probe_fp, block_cols, probe_payload,
+              lambda c: _probe_keys(c, bands), "_p", plan)
+    t = _side(targets, target_fp, block_cols, target_payload,
+              lambda c: _exact_keys(c, bands), "_t", plan)
     p, t = p.alias("p"), t.alias("t")
     joined = p.join(t, _join_keys(p, t, block_cols), "inner")
-    xor = F.col("p.fp_p").bitwiseXOR(F.col("t.fp_t"))
+    pxor = F.col("p.pfp_p").bitwiseXOR(F.col("t.pfp_t"))
     dist = hamming(F.col("p.fp_p"), F.col("t.fp_t"))
-    keep = (dist <= F.lit(max_distance)) & (_first_band(xor, bands) == F.col("t.band"))
+    keep = (dist <= F.lit(max_distance)) & (_first_band(pxor, bands) == F.col("t.band"))
     out = [F.col(f"p.{c}").alias(c) for c in block_cols]
     out += [F.col("p.fp_p").alias("probe_fp"), F.col("t.fp_t").alias("target_fp")]
     out += [F.col(f"p.{c}_p").alias(f"{c}_p") for c in probe_payload]

@@ -16,9 +16,12 @@ from ..functions.segment import lexicon_words, segmenter
 from ..functions.simhash import fingerprint
 from ..functions.text import clean_collapse, clean_delete
 from ..operators.screening import JOIN_NOTICE, MIN_WORDS, screen_corpus, screen_incoming
-from ..session import read_table
+from ..session import read_table, spread, with_column_once
 from ..sources.messages import scan_chat_messages, split_messages
 
+# Tables whose rows go through segmentation and hashing.
+TEXT_TABLES = ("chat_export", "chat_arrivals", "message_store", "chat_bundles")
+
 
 @dataclass(frozen=True)
 class TextSettings:
@@ -59,7 +62,7 @@ class WordChain:
         return self.drop_stops(self.tokens(text))
 
     def add_words(self, df: DataFrame, body_col: str = "body") -> DataFrame:
-        return df.withColumn("words", self.words(F.col(body_col)))
+        return with_column_once(df, "words", self.words(F.col(body_col)))
 
 
 @dataclass
@@ -70,7 +73,8 @@ class ChatTables:
     tables_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        return spread(df) if name in TEXT_TABLES else df
 
     def chain(self, settings: TextSettings = TextSettings()) -> WordChain:
         return WordChain(self.spark, self.table("lexicon"), self.table("stop_words"), settings)

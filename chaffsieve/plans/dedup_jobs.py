@@ -9,14 +9,16 @@ from ..operators.admission import admit_with_self_dedup as admit_self
 from ..operators.admission import closest_matches, novel
 from ..operators.dedup import keep_first
 from ..operators.hamming import near_pairs
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources.lines import write_grouped_lines, read_grouped_lines
 from .corpus import ChatTables, corpus_from_tables, newcomers_from_tables
 
 
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Every pair of distinct corpus fingerprints within ``max_distance`` bits."""
-    fps = corpus_from_tables(ChatTables(spark, tables_dir)).select("fingerprint").distinct()
+    fps = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select("fingerprint").distinct()
+    )
     pairs = near_pairs(fps, "fingerprint", max_distance)
     return pairs.select(
         F.col("fp_a").alias("fingerprint_a"), F.col("fp_b").alias("fingerprint_b"), "distance"
@@ -25,26 +27,29 @@ def near_duplicate_pairs(spark: SparkSession, tables_dir: str, max_distance: int
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Corpus messages kept by keep-first deduplication in line order, no blocking."""
-    corpus = corpus_from_tables(ChatTables(spark, tables_dir)).select(
-        "line_id", "uid", "fingerprint"
+    corpus = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select("line_id", "uid", "fingerprint")
     )
     return keep_first(corpus, "line_id", "fingerprint", (), max_distance)
 
 
 def dedup_within_groups(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Keep-first deduplication where messages only compete inside their chat group."""
-    corpus = corpus_from_tables(ChatTables(spark, tables_dir)).select(
-        "line_id", "uid", "group_no", "fingerprint"
+    corpus = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select(
+            "line_id", "uid", "group_no", "fingerprint"
+        )
     )
     return keep_first(corpus, "line_id", "fingerprint", ("group_no",), max_distance)
 
 
 def dedup_summary_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chat group: corpus messages, and survivors of global and in-group dedup."""
-    corpus = corpus_from_tables(ChatTables(spark, tables_dir)).select(
-        "line_id", "uid", "group_no", "fingerprint"
+    corpus = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select(
+            "line_id", "uid", "group_no", "fingerprint"
+        )
     )
-    corpus = corpus.persist()
     kept_global = keep_first(corpus, "line_id").select("line_id", F.lit(1).alias("g"))
     kept_group = keep_first(corpus, "line_id", block_cols=("group_no",)).select(
         "line_id", F.lit(1).alias("b")
@@ -70,7 +75,9 @@ def novel_messages(spark: SparkSession, tables_dir: str, max_distance: int = 7)
     t = ChatTables(spark, tables_dir)
     chain = t.chain()
     corpus = corpus_from_tables(t).select("fingerprint")
-    fresh = newcomers_from_tables(t, chain).select("arrival_id", "uid", "fingerprint")
+    fresh = cut_lineage(
+        newcomers_from_tables(t, chain).select("arrival_id", "uid", "fingerprint")
+    )
     return novel(fresh, corpus, "fingerprint", (), max_distance)
 
 
@@ -78,7 +85,9 @@ def novel_messages_by_group(spark: SparkSession, tables_dir: str, max_distance:
     """Screened arrivals with no corpus message of their own chat group nearby."""
     t = ChatTables(spark, tables_dir)
     corpus = corpus_from_tables(t).select("group_no", "fingerprint")
-    fresh = newcomers_from_tables(t).select("arrival_id", "uid", "group_no", "fingerprint")
+    fresh = cut_lineage(
+        newcomers_from_tables(t).select("arrival_id", "uid", "group_no", "fingerprint")
+    )
     return novel(fresh, corpus, "fingerprint", ("group_no",), max_distance)
 
 
@@ -86,7 +95,7 @@ def admit_with_self_dedup(spark: SparkSession, tables_dir: str, max_distance: in
     """Arrivals novel against the corpus and against earlier admitted arrivals."""
     t = ChatTables(spark, tables_dir)
     corpus = corpus_from_tables(t).select("fingerprint")
-    fresh = newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint")
+    fresh = cut_lineage(newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint"))
     return admit_self(fresh, corpus, "arrival_id", "fingerprint", max_distance)
 
 
@@ -94,6 +103,6 @@ def admission_matches(spark: SparkSession, tables_dir: str, max_distance: int =
     """For each refused arrival, its closest corpus message (ties to the lowest line)."""
     t = ChatTables(spark, tables_dir)
     corpus = corpus_from_tables(t).select("line_id", "fingerprint")
-    fresh = newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint")
+    fresh = cut_lineage(newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint"))
     matches = closest_matches(fresh, corpus, "line_id", "fingerprint", max_distance)
     return matches.select("arrival_id", "uid", "match_line_id", "distance")

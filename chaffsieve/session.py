@@ -14,6 +14,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -49,6 +50,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per task slot before CPU-heavy work.
+
+    A table stored as a few large files (or one file with one row group) is read as very
+    few partitions, which would leave most cores idle in the segmentation and hashing
+    stages. Large inputs already have many more splits than slots and pass unchanged, so
+    this adds a shuffle only where the input is small.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add ``name = expr`` so that ``expr`` is evaluated once per row, whatever follows.
+
+    Filters on a projected column are pushed below the projection with the expression
+    copied into them, which would run an expensive expression (a JSON parse, a Python
+    UDF) once per reference. Producing the value through a one-element ``explode`` keeps
+    it a plain column for everything above.
+    """
+    others = [c for c in df.columns if c != name]
+    return df.select(*others, F.explode(F.array(expr)).alias(name))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

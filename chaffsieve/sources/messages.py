@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import with_column_once
+
 MESSAGE_FIELDS = ("uid", "body", "name", "group_no", "group_desc", "group_name", "time")
 
 _CORRUPT = "_corrupt_record"
@@ -63,9 +65,15 @@ def reject_reason(raw: Column, parsed: Column) -> Column:
 
 
 def classify_messages(df: DataFrame, raw_col: str = "raw") -> DataFrame:
-    """Add the parsed message fields and a ``reason`` column (null for good messages)."""
+    """Add the parsed message fields and a ``reason`` column (null for good messages).
+
+    The parse happens once per line. It is produced by a one-element generator
+    (``explode`` of a one-item array), because a plain projection would let the optimizer
+    push the later ``reason`` filters below it and inline ``from_json`` into them, parsing
+    every line once per reference.
+    """
     parsed = F.col("__msg")
-    out = df.withColumn("__msg", parse_message(F.col(raw_col)))
+    out = with_column_once(df, "__msg", parse_message(F.col(raw_col)))
     out = out.withColumn("reason", reject_reason(F.col(raw_col), parsed))
     return out.select(
         *[F.col(c) for c in df.columns],

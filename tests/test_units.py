@@ -183,9 +183,11 @@ def brute_pairs(values, d):
 
 def test_band_plans_are_lossless():
     for d in range(0, 12):
-        bands = band_plan(d)
-        assert sum(b.radius + 1 for b in bands) >= d + 1
-        assert sum(b.width for b in bands) == 64
+        for order in (None, list(range(63, -1, -1)), [5 * i % 64 for i in range(64)]):
+            plan = band_plan(d, order)
+            assert sum(b.radius + 1 for b in plan.bands) >= d + 1
+            assert sum(b.width for b in plan.bands) == 64
+            assert sorted(plan.order) == list(range(64))
 
 
 def test_pair_examples(spark):
