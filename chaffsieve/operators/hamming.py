@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.simhash import hamming
-from ..session import with_column_once
+from ..session import spread, with_column_once
 
 
 @dataclass(frozen=True)
@@ -208,6 +208,7 @@ def near_pairs(
     plan = band_plan(max_distance, bit_balance_order(df, fp_col) if balance else None)
     bands = plan.bands
     block_cols = tuple(block_cols)
+    df = spread(df)
     exact = _side(df, fp_col, block_cols, payload, lambda c: _exact_keys(c, bands), "_x", plan)
     probe = _side(df, fp_col, block_cols, payload, lambda c: _probe_keys(c, bands), "_p", plan)
     # Keep only "flip a 0 bit up" probes; the identity probe keeps key == own key.
@@ -215,7 +216,9 @@ def near_pairs(
         F.array(*[b.key(F.col("pfp_p")) for b in bands]), F.col("band") + F.lit(1)
     )
     probe = probe.where(F.col("key") >= own_key)
-    x, p = exact.alias("x"), probe.alias("p")
+    # The exact side has one row per band, the probe side up to width + 1: build the
+    # hash tables from the exact side, shuffled by key, whatever the size estimates say.
+    x, p = exact.hint("shuffle_hash").alias("x"), probe.alias("p")
     joined = x.join(p, _join_keys(x, p, block_cols), "inner")
     pxor = F.col("x.pfp_x").bitwiseXOR(F.col("p.pfp_p"))
     dist = hamming(F.col("x.fp_x"), F.col("p.fp_p"))
@@ -263,11 +266,12 @@ def near_matches(
     plan = band_plan(max_distance, bit_balance_order(targets, target_fp) if balance else None)
     bands = plan.bands
     block_cols = tuple(block_cols)
+    probes, targets = spread(probes), spread(targets)
     p = _side(probes, probe_fp, block_cols, probe_payload,
               lambda c: _probe_keys(c, bands), "_p", plan)
     t = _side(targets, target_fp, block_cols, target_payload,
               lambda c: _exact_keys(c, bands), "_t", plan)
-    p, t = p.alias("p"), t.alias("t")
+    p, t = p.alias("p"), t.hint("shuffle_hash").alias("t")
     joined = p.join(t, _join_keys(p, t, block_cols), "inner")
     pxor = F.col("p.pfp_p").bitwiseXOR(F.col("t.pfp_t"))
     dist = hamming(F.col("p.fp_p"), F.col("t.fp_t"))
