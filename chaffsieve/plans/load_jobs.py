@@ -30,6 +30,13 @@ from ..sources.store import SnapshotStore, latest_per_key, store_get as get_docs
 from .corpus import ChatTables, TextSettings, WordChain, corpus_of, export_messages, newcomers_of
 
 
+# What store_get returns, stated in SQL over the tables (DuckDB dialect).
+STORE_GET_SQL = """
+SELECT r.request_id, r.uid, s.uid IS NOT NULL AS found, s.raw, s.version
+FROM id_requests r LEFT JOIN message_store s ON r.uid = s.uid
+"""
+
+
 def _save_settings(spark: SparkSession, path: str, settings: TextSettings) -> None:
     payload = json.dumps(settings.__dict__, ensure_ascii=False)
     spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode(

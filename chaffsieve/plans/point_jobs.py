@@ -20,6 +20,43 @@ from ..sources.points import parse_labeled_points, parse_vectors
 
 N_FEATURES = 8
 DIMENSION = 3
+
+# What the point parsers return, stated in SQL over the tables (DuckDB dialect); tests
+# compare the jobs with these statements.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+SCAN_VECTORS_SQL = f"""
+WITH t AS (
+  SELECT line_no, string_split_regex(trim(value, ' ' || chr(9)), '[ \t]+') AS toks
+  FROM vector_lines
+)
+SELECT line_no, list_transform(toks, lambda x: TRY_CAST(x AS DOUBLE)) AS features
+FROM t
+WHERE len(toks) = 3
+  AND list_bool_and(list_transform(toks, lambda x: regexp_full_match(x, '{_NUMBER}')))
+  AND list_bool_and(list_transform(toks, lambda x: coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false)))
+"""
+
+SCAN_LABELED_POINTS_SQL = f"""
+WITH t AS (
+  SELECT line_no, string_split(value, ',') AS parts FROM labeled_lines
+), u AS (
+  SELECT line_no, trim(parts[1], ' ' || chr(9)) AS lab,
+         string_split_regex(trim(parts[2], ' ' || chr(9)), ' +') AS toks
+  FROM t WHERE len(parts) = 2
+)
+SELECT line_no, TRY_CAST(lab AS DOUBLE) AS label,
+       list_transform(toks, lambda x: TRY_CAST(x AS DOUBLE)) AS features
+FROM u
+WHERE regexp_full_match(lab, '{_NUMBER}')
+  AND coalesce(isfinite(TRY_CAST(lab AS DOUBLE)), false)
+  AND len(toks) = 8
+  AND list_bool_and(list_transform(toks, lambda x: regexp_full_match(x, '{_NUMBER}')))
+  AND list_bool_and(list_transform(toks, lambda x: coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false)))
+"""
+
+COUNT_EXAMPLES_SQL = f"SELECT count(*) AS examples FROM ({SCAN_LABELED_POINTS_SQL}) p"
+
 VECTOR_CLUSTERS = 2
 VECTOR_ITERATIONS = 20
 
