@@ -13,6 +13,12 @@ that can find it, so no post-join distinct is needed. Inputs should be distinct
 fingerprints (per block); callers collapse duplicates first. Optional block columns
 become part of the join key, so pairs never cross blocks.
 
+Scale: radius-1 bands over 16 bits emit few rows per fingerprint, but their keys are
+shared by n / 65536 fingerprints each, so candidates grow as n**2. The layout is chosen
+by a cost model from the number of distinct fingerprints (counted in the same pass that
+measures bit balance): wider bands probed with radius 2 or 3 emit more rows but cut the
+candidates by orders of magnitude once a block holds about a million fingerprints.
+
 Skew: a band key shared by many fingerprints makes one large join partition and a
 quadratic number of candidates inside it. Bits are therefore dealt to bands by how
 evenly they split the fingerprints (measured with one aggregation), so that no band is
@@ -23,6 +29,8 @@ runs in the join's own stage, so only real pairs leave it.
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,22 +76,60 @@ class BandPlan:
         return out
 
 
-def band_plan(max_distance: int, bit_order: list[int] | None = None) -> BandPlan:
-    """Bands with radius at most 1 and ``sum(r + 1) >= d + 1``: lossless for distance d.
+def _layout(max_distance: int, radius: int) -> list[int]:
+    """Radii of a band layout using probe radius ``radius``: sum(r + 1) = d + 1."""
+    slots = max_distance + 1
+    full, rest = divmod(slots, radius + 1)
+    return [radius] * full + ([rest - 1] if rest else [])
+
+
+def _probes(width: int, radius: int) -> int:
+    return sum(math.comb(width, j) for j in range(radius + 1))
+
+
+def _widths(n_bands: int) -> list[int]:
+    base, extra = divmod(64, n_bands)
+    return [base + (1 if k < extra else 0) for k in range(n_bands)]
+
+
+def plan_cost(radii: list[int], n: int, self_join: bool = True) -> float:
+    """Rows emitted plus candidate pairs expected for ``n`` evenly spread fingerprints."""
+    widths = _widths(len(radii))
+    probes = [_probes(w, r) for w, r in zip(widths, radii)]
+    rows = n * (len(radii) + sum(probes))
+    pairs = float(n) * n * sum(p / 2.0 ** w for p, w in zip(probes, widths))
+    return rows + (pairs / 2 if self_join else pairs)
 
-    ``bit_order`` lists bit positions from most to least informative; they are dealt to
-    the bands in a snake order so that every band gets a similar share of informative
-    bits. Without it, bands are contiguous ranges of the original bits.
+
+def choose_radius(max_distance: int, n: int, self_join: bool = True,
+                  radii: tuple[int, ...] = (1, 2, 3)) -> int:
+    """The probe radius whose band layout is cheapest for ``n`` distinct fingerprints.
+
+    Narrow bands (radius 1) emit few rows per fingerprint but their short keys are shared
+    by many fingerprints, so candidates grow as n**2 / 2**16; wider bands with radius 2
+    or 3 emit more probe rows but cut the candidates by orders of magnitude, which pays
+    off from about a million distinct fingerprints per block.
+    """
+    usable = [r for r in radii if len(_layout(max_distance, r)) <= 64]
+    return min(usable, key=lambda r: plan_cost(_layout(max_distance, r), n, self_join))
+
+
+def band_plan(max_distance: int, bit_order: list[int] | None = None,
+              radius: int = 1) -> BandPlan:
+    """Bands with ``sum(r + 1) >= d + 1``: lossless for distance d.
+
+    ``radius`` is the largest probe radius (one band may get less). ``bit_order`` lists
+    bit positions from most to least informative; they are dealt to the bands in a snake
+    order so that every band gets a similar share of informative bits. Without it, bands
+    are contiguous ranges of the original bits.
     """
     if max_distance < 0:
         raise ValueError("max_distance must be non-negative")
-    slots = max_distance + 1
-    n_bands = (slots + 1) // 2
-    radii = [1] * (slots // 2) + [0] * (slots % 2)
+    radii = _layout(max_distance, radius)
+    n_bands = len(radii)
     if n_bands > 64:
         raise ValueError("max_distance too large for banded search")
-    base, extra = divmod(64, n_bands)
-    widths = [base + (1 if k < extra else 0) for k in range(n_bands)]
+    widths = _widths(n_bands)
     if bit_order is None:
         order = list(range(64))
     else:
@@ -96,8 +142,8 @@ def band_plan(max_distance: int, bit_order: list[int] | None = None) -> BandPlan
             k, step = _next_band(k, step, n_bands)
         order = [pos for g in groups for pos in sorted(g)]
     bands, shift = [], 0
-    for width, radius in zip(widths, radii):
-        bands.append(Band(shift, width, radius))
+    for width, r in zip(widths, radii):
+        bands.append(Band(shift, width, r))
         shift += width
     return BandPlan(tuple(bands), tuple(order))
 
@@ -110,8 +156,8 @@ def _next_band(k: int, step: int, n: int) -> tuple[int, int]:
     return k, -step
 
 
-def bit_balance_order(df: DataFrame, fp_col: str = "fingerprint") -> list[int]:
-    """Bit positions ordered from most to least balanced over ``df`` (one aggregation).
+def fingerprint_stats(df: DataFrame, fp_col: str = "fingerprint") -> tuple[int, list[int]]:
+    """Row count and bit positions from most to least balanced (one aggregation).
 
     A bit that is set in about half of the fingerprints splits them best; a bit that is
     almost always 0 (as the high bits are for messages of single-character words) adds
@@ -122,9 +168,19 @@ def bit_balance_order(df: DataFrame, fp_col: str = "fingerprint") -> list[int]:
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.shiftrightunsigned(fp, i).bitwiseAND(F.lit(1))).alias(f"b{i}") for i in range(64)],
     ).first()
-    n = max(int(row["n"]), 1)
-    share = {i: (row[f"b{i}"] or 0) / n for i in range(64)}
-    return sorted(range(64), key=lambda i: (abs(share[i] - 0.5), i))
+    n = int(row["n"])
+    share = {i: (row[f"b{i}"] or 0) / max(n, 1) for i in range(64)}
+    return n, sorted(range(64), key=lambda i: (abs(share[i] - 0.5), i))
+
+
+def _plan_for(df: DataFrame, fp_col: str, max_distance: int, balance: bool,
+              radius: int | None, self_join: bool) -> BandPlan:
+    if not balance and radius is not None:
+        return band_plan(max_distance, None, radius)
+    n, order = fingerprint_stats(df, fp_col)
+    if radius is None:
+        radius = choose_radius(max_distance, n, self_join)
+    return band_plan(max_distance, order if balance else None, radius)
 
 
 def _exact_keys(fp: Column, bands: tuple[Band, ...]) -> Column:
@@ -134,17 +190,35 @@ def _exact_keys(fp: Column, bands: tuple[Band, ...]) -> Column:
     )
 
 
+def _flip_masks(width: int, radius: int) -> list[int]:
+    return [
+        sum(1 << j for j in bits)
+        for r in range(radius + 1)
+        for bits in itertools.combinations(range(width), r)
+    ]
+
+
 def _probe_keys(fp: Column, bands: tuple[Band, ...]) -> Column:
-    entries = []
+    """Band keys with every flip of up to ``radius`` bits, as (band, key) structs."""
+    if all(b.radius <= 1 for b in bands):
+        entries = []
+        for k, b in enumerate(bands):
+            key = b.key(fp)
+            entries.append(F.struct(F.lit(k).alias("band"), key.alias("key")))
+            if b.radius:
+                for j in range(b.width):
+                    entries.append(
+                        F.struct(F.lit(k).alias("band"), key.bitwiseXOR(F.lit(1 << j)).alias("key"))
+                    )
+        return F.array(*entries)
+    def flipped(k: int, key: Column):
+        return lambda m: F.struct(F.lit(k).alias("band"), key.bitwiseXOR(m).alias("key"))
+
+    parts = []
     for k, b in enumerate(bands):
-        key = b.key(fp)
-        entries.append(F.struct(F.lit(k).alias("band"), key.alias("key")))
-        if b.radius:
-            for j in range(b.width):
-                entries.append(
-                    F.struct(F.lit(k).alias("band"), key.bitwiseXOR(F.lit(1 << j)).alias("key"))
-                )
-    return F.array(*entries)
+        masks = F.array(*[F.lit(m).cast("bigint") for m in _flip_masks(b.width, b.radius)])
+        parts.append(F.transform(masks, flipped(k, b.key(fp))))
+    return F.concat(*parts)
 
 
 def _first_band(xor: Column, bands: tuple[Band, ...]) -> Column:
@@ -194,6 +268,7 @@ def near_pairs(
     block_cols: tuple[str, ...] = (),
     payload: tuple[str, ...] = (),
     balance: bool = True,
+    radius: int | None = None,
 ) -> DataFrame:
     """All unordered pairs of distinct fingerprints within ``max_distance`` (self-join).
 
@@ -205,17 +280,20 @@ def near_pairs(
     bit set to 1, so a pair differing by one bit in a band is produced exactly once and a
     pair agreeing on the band is produced in both orders, of which one is kept.
     """
-    plan = band_plan(max_distance, bit_balance_order(df, fp_col) if balance else None)
+    plan = _plan_for(df, fp_col, max_distance, balance, radius, True)
     bands = plan.bands
+    up_only = all(b.radius <= 1 for b in bands)
     block_cols = tuple(block_cols)
     df = spread(df)
     exact = _side(df, fp_col, block_cols, payload, lambda c: _exact_keys(c, bands), "_x", plan)
     probe = _side(df, fp_col, block_cols, payload, lambda c: _probe_keys(c, bands), "_p", plan)
-    # Keep only "flip a 0 bit up" probes; the identity probe keeps key == own key.
-    own_key = F.element_at(
-        F.array(*[b.key(F.col("pfp_p")) for b in bands]), F.col("band") + F.lit(1)
-    )
-    probe = probe.where(F.col("key") >= own_key)
+    if up_only:
+        # With one-bit probes, keep only "flip a 0 bit up" probes (and the identity):
+        # each pair that differs in one band bit is then found from one side only.
+        own_key = F.element_at(
+            F.array(*[b.key(F.col("pfp_p")) for b in bands]), F.col("band") + F.lit(1)
+        )
+        probe = probe.where(F.col("key") >= own_key)
     # The exact side has one row per band, the probe side up to width + 1: build the
     # hash tables from the exact side, shuffled by key, whatever the size estimates say.
     x, p = exact.hint("shuffle_hash").alias("x"), probe.alias("p")
@@ -225,11 +303,14 @@ def near_pairs(
     same_key = F.col("x.key") == F.element_at(
         F.array(*[b.key(F.col("p.pfp_p")) for b in bands]), F.col("x.band") + F.lit(1)
     )
+    # Pairs found in both orders keep the one with the smaller fingerprint on the
+    # exact side; with wider probes every pair is found in both orders.
+    oriented = (~same_key if up_only else F.lit(False)) | (F.col("x.fp_x") < F.col("p.fp_p"))
     keep = (
         (dist <= F.lit(max_distance))
         & (dist > F.lit(0))
         & (_first_band(pxor, bands) == F.col("x.band"))
-        & (~same_key | (F.col("x.fp_x") < F.col("p.fp_p")))
+        & oriented
     )
     a_is_x = F.col("x.fp_x") < F.col("p.fp_p")
     out = [F.col(f"x.{c}").alias(c) for c in block_cols]
@@ -255,6 +336,7 @@ def near_matches(
     probe_payload: tuple[str, ...] = (),
     target_payload: tuple[str, ...] = (),
     balance: bool = True,
+    radius: int | None = None,
 ) -> DataFrame:
     """Every (probe, target) pair within ``max_distance``, equal fingerprints included.
 
@@ -263,7 +345,7 @@ def near_matches(
     block columns, ``probe_fp``, ``target_fp``, payloads with ``_p``/``_t`` suffixes,
     ``distance``.
     """
-    plan = band_plan(max_distance, bit_balance_order(targets, target_fp) if balance else None)
+    plan = _plan_for(targets, target_fp, max_distance, balance, radius, False)
     bands = plan.bands
     block_cols = tuple(block_cols)
     probes, targets = spread(probes), spread(targets)

@@ -182,9 +182,9 @@ def brute_pairs(values, d):
 
 
 def test_band_plans_are_lossless():
-    for d in range(0, 12):
+    for d, radius in [(d, r) for d in range(0, 12) for r in (1, 2, 3)]:
         for order in (None, list(range(63, -1, -1)), [5 * i % 64 for i in range(64)]):
-            plan = band_plan(d, order)
+            plan = band_plan(d, order, radius)
             assert sum(b.radius + 1 for b in plan.bands) >= d + 1
             assert sum(b.width for b in plan.bands) == 64
             assert sorted(plan.order) == list(range(64))
@@ -208,22 +208,23 @@ def planted(rng, n, spread=9):
     return out
 
 
-@pytest.mark.parametrize("d", [3, 7])
-def test_band_join_equals_brute_force(spark, d):
+@pytest.mark.parametrize("d,radius", [(3, None), (7, None), (7, 2), (4, 2)])
+def test_band_join_equals_brute_force(spark, d, radius):
     rng = random.Random(d)
     values = planted(rng, 400) + [0, 1, 3, (1 << 64) - 1, (1 << 63)]
     fps = spark.createDataFrame([(s64(v),) for v in set(values)], "fingerprint long")
-    got = {(r.fp_a, r.fp_b) for r in near_pairs(fps, max_distance=d).collect()}
+    got = {(r.fp_a, r.fp_b) for r in near_pairs(fps, max_distance=d, radius=radius).collect()}
     assert got == brute_pairs(values, d)
 
 
-def test_near_matches_equals_brute_force(spark):
+@pytest.mark.parametrize("radius", [None, 2])
+def test_near_matches_equals_brute_force(spark, radius):
     rng = random.Random(3)
     corpus = planted(rng, 300)
     probes = planted(rng, 100) + corpus[:5]
     c = spark.createDataFrame([(s64(v),) for v in set(corpus)], "fingerprint long")
     p = spark.createDataFrame([(s64(v),) for v in set(probes)], "fingerprint long")
-    got = {(r.probe_fp, r.target_fp) for r in near_matches(p, c).collect()}
+    got = {(r.probe_fp, r.target_fp) for r in near_matches(p, c, radius=radius).collect()}
     want = {(s64(a), s64(b)) for a in set(probes) for b in set(corpus) if model.hamming(a, b) <= 7}
     assert got == want
 
