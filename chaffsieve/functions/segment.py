@@ -53,20 +53,18 @@ def cut_text(text: str | None, words: frozenset, max_len: int) -> list[str]:
     return out
 
 
-def lexicon_words(lexicon: DataFrame, word_col: str = "word") -> list[str]:
-    """The Han words of a lexicon table, after checking that it is small enough to ship.
+def lexicon_words(lexicon: DataFrame, word_col: str = "word",
+                  bound: int = MAX_BROADCAST_WORDS) -> list[str] | None:
+    """The Han words of a lexicon table, or None when there are too many to ship.
 
     Words with a non-Han character can never match inside a Han run and are left out.
+    The count is taken first, so an oversized lexicon never reaches the driver.
     """
     words = lexicon.select(F.col(word_col).alias("w")).where(
         F.col("w").rlike(r"\A\p{IsHan}{2,}\z")
     )
-    n = words.count()
-    if n > MAX_BROADCAST_WORDS:
-        raise ValueError(
-            f"lexicon has {n} multi-character words, above the broadcast bound "
-            f"{MAX_BROADCAST_WORDS}; pass a smaller dictionary"
-        )
+    if words.count() > bound:
+        return None
     return [r.w for r in words.distinct().collect()]
 
 

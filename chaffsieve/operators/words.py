@@ -1,0 +1,93 @@
+"""Segmentation and stop-word removal as joins, for dictionaries too large to ship.
+
+The usual path ships the lexicon to executors as a set and cuts text in a pandas UDF.
+When the lexicon (or stop list) is above the broadcast bound, the same rules run as
+shuffles instead, so no dictionary has to fit in one task:
+
+1. Runs of Han characters and runs of other letters/digits are extracted in order.
+2. Every substring of a Han run of length 2 to the longest word length, at every
+   position, is joined with the lexicon; the longest match per position is kept.
+3. Per run, the matches are gathered (at most one per character of the run, so bounded
+   by the message) and the greedy left-to-right cut is taken inside the row.
+4. Runs are put back in order per message.
+
+Stop words are removed by a left-anti join on the exploded tokens, keeping positions.
+Run extraction here uses the JVM's regular expressions, whose Unicode tables can lag the
+Python ones used by the broadcast path for characters added in recent Unicode versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RUN_PATTERN = r"(\p{IsHan}+)|((?:(?!\p{IsHan})[\p{L}\p{N}])+)"
+
+
+def tokenize_by_join(
+    df: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame,
+    out_col: str = "tokens", word_col: str = "word",
+) -> DataFrame:
+    """Add ``out_col`` (ordered tokens of ``text_col``); rows must be unique on ``key_cols``."""
+    words = (
+        lexicon.select(F.col(word_col).alias("cand"))
+        .where(F.col("cand").rlike(r"\A\p{IsHan}{2,}\z"))
+        .distinct()
+    )
+    max_len = words.agg(F.max(F.length("cand"))).first()[0] or 1
+    runs = df.select(
+        *key_cols,
+        F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(RUN_PATTERN), 0)).alias(
+            "run_pos", "run"
+        ),
+    )
+    han = runs.where(F.col("run").rlike(r"\A\p{IsHan}"))
+    ids = [*key_cols, "run_pos"]
+    if max_len >= 2:
+        starts = han.select(*ids, "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("p"))
+        cands = starts.select(
+            *ids, "p", F.explode(F.sequence(F.lit(2), F.lit(max_len))).alias("len"), "run"
+        ).where(F.col("p") + F.col("len") - 1 <= F.length("run"))
+        cands = cands.select(*ids, "p", "len", F.substr("run", F.col("p"), F.col("len")).alias("cand"))
+        matched = cands.join(words, "cand", "left_semi")
+        longest = matched.groupBy(*ids, "p").agg(F.max("len").alias("len"))
+        per_run = longest.groupBy(*ids).agg(
+            F.map_from_entries(F.collect_list(F.struct("p", "len"))).alias("m")
+        )
+        han = han.join(per_run, ids, "left")
+    else:
+        han = han.withColumn("m", F.lit(None).cast("map<int,int>"))
+    cut = F.expr(
+        "aggregate(sequence(1, length(run)),"
+        " named_struct('next', 1, 'cuts', cast(array() as array<string>)),"
+        " (acc, p) -> if(p = acc.next,"
+        "   named_struct('next', p + coalesce(try_element_at(m, p), 1),"
+        "                'cuts', array_append(acc.cuts, substr(run, p, coalesce(try_element_at(m, p), 1)))),"
+        "   acc)).cuts"
+    )
+    han_tokens = han.select(*ids, cut.alias("toks"))
+    other = runs.where(~F.col("run").rlike(r"\A\p{IsHan}")).select(*ids, F.array("run").alias("toks"))
+    pieces = han_tokens.unionByName(other)
+    per_row = pieces.groupBy(*key_cols).agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("run_pos", "toks"))),
+                              lambda e: e["toks"])).alias(out_col)
+    )
+    out = df.drop(out_col).join(per_row, key_cols, "left")
+    return out.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
+
+
+def remove_stopwords_by_join(
+    df: DataFrame, key_cols: list[str], tokens_col: str, stop_words: DataFrame,
+    out_col: str = "words", word_col: str = "word",
+) -> DataFrame:
+    """Add ``out_col``: ``tokens_col`` without stop words, order and repeats kept."""
+    stops = stop_words.select(F.col(word_col).alias("tok")).distinct()
+    exploded = df.select(*key_cols, F.posexplode(tokens_col).alias("pos", "tok"))
+    kept = exploded.join(stops, "tok", "left_anti")
+    per_row = kept.groupBy(*key_cols).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "tok"))), lambda e: e["tok"]).alias(
+            out_col
+        )
+    )
+    out = df.drop(out_col).join(per_row, key_cols, "left")
+    return out.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))

@@ -183,7 +183,7 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("uid", F.col("m.body").alias("body"))
     chain = t.chain()
     s = chain.settings
-    return screen_corpus(chain.add_words(bodies), s.marker, s.min_words).select(
+    return screen_corpus(chain.add_words(bodies, "body", ["uid"]), s.marker, s.min_words).select(
         "uid", "body", "words"
     )
 

@@ -212,3 +212,16 @@ def test_features(spark, tables):
     for b, r in weights.items():
         assert r.df == sum(1 for c in counts.values() if c[b] > 0)
         assert math.isclose(r.idf, math.log((n + 1) / (r.df + 1)))
+
+
+def test_join_path_for_large_dictionaries(spark, tables):
+    """With a broadcast bound of zero, segmentation and stop words run as joins."""
+    from chaffsieve.plans.corpus import ChatTables, WordChain, export_messages
+
+    folder, t = tables
+    ct = ChatTables(spark, folder)
+    chain = WordChain(spark, ct.table("lexicon"), ct.table("stop_words"), max_broadcast_words=0)
+    assert not chain.broadcast
+    messages, _ = export_messages(ct.table("chat_export"))
+    got = {r.line_id: list(r.words) for r in chain.add_words(messages, "body", ["line_id"]).collect()}
+    assert got == t.words
