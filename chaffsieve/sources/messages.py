@@ -184,21 +184,37 @@ def export_json(messages: DataFrame) -> DataFrame:
     return messages.select("line_id", message_json().alias("json"))
 
 
-def export_json_arrays(messages: DataFrame) -> DataFrame:
+def export_json_arrays(messages: DataFrame, chunk_lines: int = 4096) -> DataFrame:
     """One JSON array per export file, its objects in line order, nulls spelled out.
 
-    The output row for a file holds the whole file's messages by definition, so a file is
-    the unit of work here. Objects are rendered to JSON before the shuffle, and only the
-    (line_id, json) pairs are gathered per file and sorted.
+    The output row for a file holds the whole file's messages by definition. The work up
+    to that row is spread: objects are rendered to JSON and sorted within line ranges of
+    ``chunk_lines`` lines in parallel (a partial aggregation), and the final step per file
+    only concatenates its ordered chunk strings.
     """
-    per_file = messages.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sort_array(F.collect_list(F.struct("line_id", message_json().alias("json")))).alias(
-            "objs"
-        ),
+    rendered = messages.select(
+        "file_name",
+        F.floor(F.col("line_id") / F.lit(chunk_lines)).alias("chunk"),
+        "line_id",
+        message_json().alias("json"),
+    )
+    chunks = rendered.groupBy("file_name", "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("line_id", "json"))), lambda e: e["json"]),
+            ",",
+        ).alias("part"),
+    )
+    per_file = chunks.groupBy("file_name").agg(
+        F.sum("n").alias("messages"),
+        F.sort_array(F.collect_list(F.struct("chunk", "part"))).alias("parts"),
     )
     return per_file.select(
         "file_name",
-        "messages",
-        F.concat(F.lit("["), F.array_join(F.col("objs.json"), ","), F.lit("]")).alias("json"),
+        F.col("messages").cast("bigint").alias("messages"),
+        F.concat(
+            F.lit("["),
+            F.array_join(F.transform("parts", lambda e: e["part"]), ","),
+            F.lit("]"),
+        ).alias("json"),
     )

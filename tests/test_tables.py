@@ -225,3 +225,13 @@ def test_join_path_for_large_dictionaries(spark, tables):
     messages, _ = export_messages(ct.table("chat_export"))
     got = {r.line_id: list(r.words) for r in chain.add_words(messages, "body", ["line_id"]).collect()}
     assert got == t.words
+
+
+def test_json_exports(spark, tables):
+    folder, t = tables
+    objects = {r.line_id: json.loads(r.json) for r in message_jobs.export_json(spark, folder).collect()}
+    assert objects == {k: {f: m[f] for f in model.FIELDS} for k, m in t.messages.items()}
+    arrays = message_jobs.export_json_arrays(spark, folder).collect()
+    assert sum(r.messages for r in arrays) == len(t.messages)
+    flat = [obj for r in sorted(arrays, key=lambda r: r.file_name) for obj in json.loads(r.json)]
+    assert sorted(map(json.dumps, flat)) == sorted(map(json.dumps, objects.values()))
