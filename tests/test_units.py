@@ -237,8 +237,8 @@ def test_keep_first_examples(spark):
     assert sorted(r.id for r in keep_first(blocked, "id").collect()) == [0]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_keep_first_equals_sequential_walk(spark, seed):
+@pytest.mark.parametrize("seed,finish", [(1, 0), (2, 0), (3, 1_000_000), (4, 40)])
+def test_keep_first_equals_sequential_walk(spark, seed, finish):
     rng = random.Random(seed)
     values = planted(rng, 500, spread=10)
     # A chain whose links are 4 bits apart: each member is near its neighbours only.
@@ -251,11 +251,11 @@ def test_keep_first_equals_sequential_walk(spark, seed):
     df = fp_frame(spark, values, blocks).repartition(7)
     rows = [(i, s64(v), i) for i, v in enumerate(values)]
     want = sorted(model.keep_first(rows))
-    assert sorted(r.id for r in keep_first(df, "id").collect()) == want
+    assert sorted(r.id for r in keep_first(df, "id", finish_edges=finish).collect()) == want
     want_b = sorted(model.keep_first(rows, block=lambda i: blocks[i]))
-    got_b = sorted(r.id for r in keep_first(df, "id", block_cols=("block",)).collect())
+    got_b = sorted(r.id for r in keep_first(df, "id", block_cols=("block",), finish_edges=finish).collect())
     assert got_b == want_b
-    again = keep_first(keep_first(df, "id"), "id")
+    again = keep_first(keep_first(df, "id", finish_edges=finish), "id", finish_edges=finish)
     assert sorted(r.id for r in again.collect()) == want
 
 
