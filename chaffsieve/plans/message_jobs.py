@@ -180,20 +180,28 @@ def top_tokens(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     )
 
 
+# HyperLogLog sketch size (log2 of the bucket count): 2**16 buckets give a relative
+# standard error of about 0.4%, so a 2% allowance is five standard errors.
+SKETCH_LG_K = 16
+
+
+def approx_distinct(col) -> "F.Column":
+    """Distinct-count estimate from mergeable HyperLogLog sketches (one pass, tiny shuffle)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An estimate (HyperLogLog++, 0.5% standard error) of the number of distinct words."""
+    """An estimate of the number of distinct corpus words, to size the feature buckets."""
     corpus = corpus_from_tables(ChatTables(spark, tables_dir), with_fingerprint=False)
     return corpus.select(F.explode("words").alias("w")).agg(
-        F.approx_count_distinct("w", 0.005).cast("double").alias("distinct_words")
+        approx_distinct(F.col("w")).alias("distinct_words")
     )
 
 
 def approx_distinct_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimate of the number of distinct corpus fingerprints."""
     corpus = corpus_from_tables(ChatTables(spark, tables_dir))
-    return corpus.agg(
-        F.approx_count_distinct("fingerprint", 0.005).cast("double").alias("distinct_fingerprints")
-    )
+    return corpus.agg(approx_distinct(F.col("fingerprint")).alias("distinct_fingerprints"))
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,14 +70,15 @@ def write_lines(df: DataFrame, col: str, path: str, mode: str = "overwrite",
 def write_grouped_lines(df: DataFrame, group_col: str, value_col: str, path: str) -> None:
     """Write ``value_col`` as UTF-8 lines, one folder per value of ``group_col``.
 
-    Earlier output at ``path`` is replaced. Rows are not shuffled: every task writes its
-    own file into each group folder it holds, so one very large group does not end up in
-    one task. Folder names use Spark's partition naming (``group=value``, escaped; null
-    goes to the default partition folder).
+    Earlier output at ``path`` is replaced. Rows are rebalanced by group first, so each
+    group folder gets few files instead of one per input task; adaptive execution splits
+    a very large group over several tasks and merges small ones, so neither a hot group
+    nor thousands of small groups make one task or thousands of tiny files. Folder names
+    use Spark's partition naming (``group=value``, escaped; null goes to the default
+    partition folder).
     """
-    df.select(F.col(value_col).alias("value"), F.col(group_col)).write.mode(
-        "overwrite"
-    ).partitionBy(group_col).text(path)
+    rows = df.select(F.col(value_col).alias("value"), F.col(group_col)).hint("rebalance", group_col)
+    rows.write.mode("overwrite").partitionBy(group_col).text(path)
 
 
 def read_grouped_lines(spark: SparkSession, path: str, group_col: str, value_col: str) -> DataFrame:
