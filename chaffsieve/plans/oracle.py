@@ -8,6 +8,7 @@ iterative fits) have no statement.
 
 from __future__ import annotations
 
+from .basic_jobs import FILTER_THRESHOLD_SQL, PROJECT_SCALED_SQL
 from .load_jobs import STORE_GET_SQL
 from .point_jobs import COUNT_EXAMPLES_SQL, SCAN_LABELED_POINTS_SQL, SCAN_VECTORS_SQL
 
@@ -16,4 +17,6 @@ ORACLE_SQL: dict[str, str] = {
     "scan_vectors": SCAN_VECTORS_SQL,
     "scan_labeled_points": SCAN_LABELED_POINTS_SQL,
     "count_examples": COUNT_EXAMPLES_SQL,
+    "project_scaled": PROJECT_SCALED_SQL,
+    "filter_threshold": FILTER_THRESHOLD_SQL,
 }

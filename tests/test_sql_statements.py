@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from chaffsieve.plans import load_jobs, point_jobs
+from chaffsieve.plans import basic_jobs, load_jobs, point_jobs
 from chaffsieve.plans.oracle import ORACLE_SQL
 
 JOBS = {
@@ -13,12 +13,16 @@ JOBS = {
     "scan_vectors": point_jobs.scan_vectors,
     "scan_labeled_points": point_jobs.scan_labeled_points,
     "count_examples": point_jobs.count_examples,
+    "project_scaled": basic_jobs.project_scaled,
+    "filter_threshold": basic_jobs.filter_threshold,
 }
-TABLES = ["id_requests", "message_store", "labeled_lines", "vector_lines", "chat_export"]
+TABLES = ["id_requests", "message_store", "labeled_lines", "vector_lines", "chat_export",
+          "lineitem"]
 
 
 def _norm(rows):
-    return sorted(tuple(list(v) if isinstance(v, list) else v for v in r) for r in rows)
+    rows = [tuple(list(v) if isinstance(v, list) else v for v in r) for r in rows]
+    return sorted(rows, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
 
 
 def _same(a, b):

@@ -288,3 +288,12 @@ def test_buckets_and_idf(spark):
     assert idf.documents == 4
     for b, dfreq in enumerate(idf.doc_freq):
         assert dfreq == sum(1 for c in rows if c[b] > 0)
+
+
+def test_map_and_filter(spark):
+    from chaffsieve.operators.basics import filter_threshold, from_collection, project_scaled
+
+    nums = from_collection(spark, [(i,) for i in range(1, 10)], "x int", 3)
+    assert nums.rdd.getNumPartitions() == 3
+    got = sorted(r.scaled for r in filter_threshold(project_scaled(nums, "x"), "scaled").collect())
+    assert got == [12, 14, 16, 18]
