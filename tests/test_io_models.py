@@ -183,3 +183,9 @@ def test_streams_match_batch_jobs(spark, small_dir, tmp_path):
     novel = dedup_jobs.novel_messages(spark, small_dir).collect()
     assert sorted((r.arrival_id, r.fingerprint) for r in admitted) == sorted(
         (r.arrival_id, r.fingerprint) for r in novel)
+    # A restart on the same folders admits nothing twice and loses nothing.
+    again = stream_jobs.stream_admission(spark, small_dir, str(tmp_path / "adm")).collect()
+    assert sorted(r.arrival_id for r in again) == sorted(r.arrival_id for r in admitted)
+    store_again = {r.uid: (r.raw, r.status) for r in
+                   stream_jobs.stream_store_upsert(spark, small_dir, str(tmp_path / "st")).collect()}
+    assert store_again == want
