@@ -10,7 +10,7 @@ from ..operators.admission import closest_matches, novel
 from ..operators.dedup import keep_first
 from ..operators.hamming import near_pairs
 from ..session import cut_lineage, work_dir
-from ..sources.lines import write_grouped_lines, read_grouped_lines
+from ..sources.lines import latest_grouped_lines, read_grouped_lines, write_grouped_lines
 from .corpus import ChatTables, corpus_from_tables, newcomers_from_tables
 
 
@@ -63,11 +63,15 @@ def dedup_summary_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_id_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write kept ids as UTF-8 text, one folder per chat group, and read them back."""
+    """Write kept ids as UTF-8 text, one folder per chat group, and read them back.
+
+    Each run publishes a new version under ``out_dir`` that replaces the earlier ones
+    for readers; the newest complete version is read back.
+    """
     kept = dedup_within_groups(spark, tables_dir)
-    target = out_dir or f"{work_dir(spark, 'id-files')}/ids"
-    write_grouped_lines(kept, "group_no", "uid", target)
-    return read_grouped_lines(spark, target, "group_no", "uid")
+    root = out_dir or work_dir(spark, "id-files")
+    write_grouped_lines(kept, "group_no", "uid", root)
+    return read_grouped_lines(spark, latest_grouped_lines(spark, root), "group_no", "uid")
 
 
 def novel_messages(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:

@@ -1,6 +1,9 @@
 """Loads into the keyed store: bulk (first) load, incremental loads, lookups and scans.
 
-Saved state of a bulk load (under a state folder):
+Saved state of a bulk load: each load writes a new numbered version folder under a
+state root (``state-000001``, ``state-000002``, ...), finished by a ``_state_done``
+marker, and later loads read the newest finished version. Nothing is overwritten, so a
+stopped load leaves the previous state current. A version holds:
 
     corpus/         line_id, uid, group_no, raw, words, fingerprint of every corpus message
     fingerprints/   line_id, uid, group_no, fingerprint of every corpus message
@@ -8,7 +11,7 @@ Saved state of a bulk load (under a state folder):
     lexicon/        the segmentation dictionary used
     stop_words/     the stop list used
     settings/       the text settings (clean mode, marker, minimum words, distance)
-    store/          the store snapshots (see ``sources.store``)
+and the store snapshots live beside the versions in ``<state root>/store``.
 
 Later loads read the fingerprints and the word settings back instead of recomputing or
 retraining anything, so their words and fingerprints agree with the corpus's.
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from ..operators.admission import novel
 from ..operators.dedup import keep_first
 from ..operators.screening import screen_corpus
-from ..session import work_dir
+from ..session import attempt_path, numbered_children, path_exists, next_number, work_dir
 from ..sources import messages as msg
 from ..sources.store import SnapshotStore, latest_per_key, store_get as get_docs, upsert
 from .corpus import ChatTables, TextSettings, WordChain, corpus_of, export_messages, newcomers_of
@@ -39,9 +42,7 @@ FROM id_requests r LEFT JOIN message_store s ON r.uid = s.uid
 
 def _save_settings(spark: SparkSession, path: str, settings: TextSettings) -> None:
     payload = json.dumps(settings.__dict__, ensure_ascii=False)
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.text(path)
 
 
 def _load_settings(spark: SparkSession, path: str) -> TextSettings:
@@ -61,8 +62,8 @@ def save_corpus_state(
 
     Returns (corpus with fingerprints as saved, rejects).
     """
-    lexicon.select("word", "freq", "tag").write.mode("overwrite").parquet(f"{state_dir}/lexicon")
-    stop_words.select("word", "lang").write.mode("overwrite").parquet(f"{state_dir}/stop_words")
+    lexicon.select("word", "freq", "tag").write.parquet(f"{state_dir}/lexicon")
+    stop_words.select("word", "lang").write.parquet(f"{state_dir}/stop_words")
     _save_settings(spark, f"{state_dir}/settings", settings)
     chain = WordChain(
         spark,
@@ -74,12 +75,12 @@ def save_corpus_state(
     corpus = corpus_of(messages, chain).select(
         "line_id", "uid", "group_no", "raw", "words", "fingerprint"
     )
-    corpus.write.mode("overwrite").parquet(f"{state_dir}/corpus")
+    corpus.write.parquet(f"{state_dir}/corpus")
     saved = spark.read.parquet(f"{state_dir}/corpus")
-    saved.select("line_id", "uid", "group_no", "fingerprint").write.mode("overwrite").parquet(
+    saved.select("line_id", "uid", "group_no", "fingerprint").write.parquet(
         f"{state_dir}/fingerprints"
     )
-    rejects.write.mode("overwrite").parquet(f"{state_dir}/rejects")
+    rejects.write.parquet(f"{state_dir}/rejects")
     return saved, spark.read.parquet(f"{state_dir}/rejects")
 
 
@@ -93,10 +94,34 @@ def load_word_chain(spark: SparkSession, state_dir: str) -> WordChain:
     )
 
 
-def has_state(spark: SparkSession, state_dir: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/fingerprints/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+STATE_PREFIX = "state"
+_DONE = "_state_done"
+
+
+def new_state_dir(spark: SparkSession, state_root: str) -> str:
+    """A fresh, numbered version folder under ``state_root``."""
+    return attempt_path(spark, state_root, STATE_PREFIX, next_number(spark, state_root, STATE_PREFIX))
+
+
+def finish_state(spark: SparkSession, state_dir: str) -> None:
+    """Mark a state version complete; readers only take finished versions."""
+    spark.createDataFrame([("done",)], "value string").coalesce(1).write.text(
+        f"{state_dir}/{_DONE}"
+    )
+
+
+def latest_state(spark: SparkSession, state_root: str, needs: str | None = None) -> str | None:
+    """The newest finished state version under ``state_root`` (holding ``needs``, if given)."""
+    for _, _, path in reversed(numbered_children(spark, state_root, STATE_PREFIX)):
+        if path_exists(spark, f"{path}/{_DONE}/_SUCCESS") and (
+            needs is None or path_exists(spark, f"{path}/{needs}")
+        ):
+            return path
+    return None
+
+
+def has_state(spark: SparkSession, state_root: str) -> bool:
+    return latest_state(spark, state_root) is not None
 
 
 def bulk_load_global(
@@ -111,13 +136,15 @@ def bulk_load_global(
     (apart from the load time).
     """
     t = ChatTables(spark, tables_dir)
-    state_dir = state_dir or work_dir(spark, "bulk-load")
+    root = state_dir or work_dir(spark, "bulk-load")
+    version = new_state_dir(spark, root)
     corpus, _ = save_corpus_state(
-        spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), state_dir, settings
+        spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), version, settings
     )
+    finish_state(spark, version)
     kept = keep_first(corpus, "line_id", "fingerprint", (), settings.max_distance)
     winners = latest_per_key(kept, "uid", "line_id", "raw")
-    store = SnapshotStore(spark, f"{state_dir}/store", base=t.table("message_store"))
+    store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
     return store.commit(upsert(store.current(), winners))
 
 
@@ -126,18 +153,22 @@ def incremental_load_global(
 ) -> DataFrame:
     """Later load: admit arrivals novel against the saved corpus fingerprints, upsert them.
 
-    Without a saved state the corpus state is first built from ``chat_export``; the old
+    ``state_dir`` is the state root of a bulk load; its newest finished version is used.
+    Without one the corpus state is first built from ``chat_export``; the old
     store snapshot is the store's current one, or ``message_store``. Admitted records do
     not join the comparison set. Per uid the highest admitted arrival_id wins.
     """
     t = ChatTables(spark, tables_dir)
-    if state_dir is None or not has_state(spark, state_dir):
-        state_dir = state_dir or work_dir(spark, "corpus-state")
+    root = state_dir or work_dir(spark, "corpus-state")
+    version = latest_state(spark, root)
+    if version is None:
+        version = new_state_dir(spark, root)
         save_corpus_state(
-            spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), state_dir
+            spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), version
         )
-    chain = load_word_chain(spark, state_dir)
-    corpus = spark.read.parquet(f"{state_dir}/fingerprints")
+        finish_state(spark, version)
+    chain = load_word_chain(spark, version)
+    corpus = spark.read.parquet(f"{version}/fingerprints")
     fresh = newcomers_of(t.table("chat_arrivals"), chain)
     admitted = novel(
         fresh.select("arrival_id", "uid", "raw", "fingerprint"),
@@ -147,7 +178,7 @@ def incremental_load_global(
         chain.settings.max_distance,
     )
     winners = latest_per_key(admitted, "uid", "arrival_id", "raw")
-    store = SnapshotStore(spark, f"{state_dir}/store", base=t.table("message_store"))
+    store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
     return store.commit(upsert(store.current(), winners))
 
 

@@ -173,11 +173,14 @@ def cost_of(points: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit k = 2, save the model, reload it in a new session; compare assignments per point."""
+    """Fit k = 2, save the model, reload it in a new session; compare assignments per point.
+
+    ``model_dir`` must not exist yet; by default a fresh folder is used.
+    """
     points = scan_vectors(spark, tables_dir)
     model = fit_kmeans(points, VECTOR_CLUSTERS, max_iter=VECTOR_ITERATIONS)
     path = model_dir or f"{work_dir(spark, 'kmeans-model')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     before = predict_clusters(model, points, out="cluster_before").select(
         "line_no", "cluster_before"
     )
@@ -200,7 +203,7 @@ def kmeans_demo(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = points.persist()
     model = fit_kmeans(points, VECTOR_CLUSTERS, max_iter=VECTOR_ITERATIONS)
     path = f"{work_dir(spark, 'kmeans-demo')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     reloaded = KMeansModel.load(path)
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
     both = predict_clusters(reloaded, predict_clusters(model, points, "features", "c1"), out="c2")

@@ -76,6 +76,76 @@ def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
     return df.select(*others, F.explode(F.array(expr)).alias(name))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write into ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def numbered_children(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, int, str]]:
+    """Children named ``<prefix>-<n>`` or ``<prefix>-<n>-<attempt>``: (n, attempt, path).
+
+    Outputs are written to numbered folders and never overwritten, so nothing a caller
+    points at is deleted; an unfinished attempt is left in place and a new attempt
+    folder is used instead.
+    """
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.startswith(prefix + "-"):
+            continue
+        parts = name[len(prefix) + 1:].split("-")
+        if all(x.isdigit() for x in parts) and 1 <= len(parts) <= 2:
+            attempt = int(parts[1]) if len(parts) == 2 else 0
+            found.append((int(parts[0]), attempt, f"{root.rstrip('/')}/{name}"))
+    return sorted(found)
+
+
+def attempt_path(spark: SparkSession, root: str, prefix: str, number: int) -> str:
+    """A path not used before for output ``number`` under ``root``."""
+    used = [a for n, a, _ in numbered_children(spark, root, prefix) if n == number]
+    base = f"{root.rstrip('/')}/{prefix}-{number:06d}"
+    return base if not used else f"{base}-{max(used) + 1}"
+
+
+def committed_output(spark: SparkSession, root: str, prefix: str, number: int) -> str | None:
+    """The committed attempt of output ``number``, if any."""
+    for n, _, path in numbered_children(spark, root, prefix):
+        if n == number and committed(spark, path):
+            return path
+    return None
+
+
+def latest_committed(spark: SparkSession, root: str, prefix: str,
+                     below: int | None = None) -> tuple[int, str] | None:
+    """(number, path) of the highest-numbered committed output, optionally below a number."""
+    best = None
+    for n, _, path in numbered_children(spark, root, prefix):
+        if below is not None and n >= below:
+            continue
+        if committed(spark, path) and (best is None or n > best[0]):
+            best = (n, path)
+    return best
+
+
+def next_number(spark: SparkSession, root: str, prefix: str) -> int:
+    """One above every output number used so far, finished or not."""
+    return max((n for n, _, _ in numbered_children(spark, root, prefix)), default=0) + 1
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -28,7 +28,7 @@ def libsvm_line(label: Column, features: Column) -> Column:
 
 
 def write_libsvm(points: DataFrame, path: str, label: str = "label",
-                 features: str = "features", mode: str = "overwrite") -> None:
+                 features: str = "features", mode: str = "errorifexists") -> None:
     """Write (label, features) rows as LIBSVM text under ``path``."""
     lines = points.select(libsvm_line(F.col(label), F.col(features)).alias("value"))
     lines.write.mode(mode).text(path)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import attempt_path, latest_committed, next_number
+
 _UNICODE_CHARSETS = {"UTF-8", "UTF8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE",
                      "UTF-16LE", "UTF-32"}
 
@@ -56,9 +58,13 @@ def encoded_text(col: Column, charset: str) -> Column:
     return F.encode(col, charset).cast("string")
 
 
-def write_lines(df: DataFrame, col: str, path: str, mode: str = "overwrite",
+def write_lines(df: DataFrame, col: str, path: str, mode: str = "errorifexists",
                 charset: str = "UTF-8") -> None:
-    """Write one line per row of ``col`` as text in ``charset``; append or overwrite."""
+    """Write one line per row of ``col`` as text in ``charset``.
+
+    ``mode`` is Spark's save mode; by default the path must be new, and ``append`` adds
+    files next to earlier ones.
+    """
     if charset.upper() in ("UTF-8", "UTF8"):
         out = df.select(F.col(col).alias("value"))
     else:
@@ -67,18 +73,27 @@ def write_lines(df: DataFrame, col: str, path: str, mode: str = "overwrite",
     out.write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def write_grouped_lines(df: DataFrame, group_col: str, value_col: str, path: str) -> None:
+def write_grouped_lines(df: DataFrame, group_col: str, value_col: str, root: str) -> str:
     """Write ``value_col`` as UTF-8 lines, one folder per value of ``group_col``.
 
-    Earlier output at ``path`` is replaced. Rows are rebalanced by group first, so each
-    group folder gets few files instead of one per input task; adaptive execution splits
-    a very large group over several tasks and merges small ones, so neither a hot group
-    nor thousands of small groups make one task or thousands of tiny files. Folder names
-    use Spark's partition naming (``group=value``, escaped; null goes to the default
-    partition folder).
+    Each run publishes a new numbered version under ``root`` (``ids-000001``, ...), which
+    replaces earlier output for readers (``latest_grouped_lines``) without deleting it.
+    Returns the version's path. Rows are rebalanced by group first, so each group folder
+    gets few files instead of one per input task; adaptive execution splits a very large
+    group over several tasks and merges small ones. Folder names use Spark's partition
+    naming (``group=value``, escaped; null goes to the default partition folder).
     """
+    spark = df.sparkSession
+    path = attempt_path(spark, root, "ids", next_number(spark, root, "ids"))
     rows = df.select(F.col(value_col).alias("value"), F.col(group_col)).hint("rebalance", group_col)
-    rows.write.mode("overwrite").partitionBy(group_col).text(path)
+    rows.write.partitionBy(group_col).text(path)
+    return path
+
+
+def latest_grouped_lines(spark: SparkSession, root: str) -> str | None:
+    """The newest completely written version under ``root``, if any."""
+    found = latest_committed(spark, root, "ids")
+    return found[1] if found else None
 
 
 def read_grouped_lines(spark: SparkSession, path: str, group_col: str, value_col: str) -> DataFrame:

@@ -5,9 +5,10 @@ All three read their source table as a file stream and finish their micro-batche
 
 * the streaming checkpoint (offsets and state) decides which input a batch holds, so a
   batch that is run again after a restart sees the same rows; and
-* every write a batch makes is keyed by its batch id and replaces an earlier attempt at
-  the same batch (``batch=<id>`` folders, snapshot number ``id + 1``), so running a batch
-  twice leaves one copy.
+* every write a batch makes is keyed by its batch id (``batch-<id>`` folders, snapshot
+  number ``id + 1``); a batch run again finds its committed output and leaves it, and an
+  unfinished attempt is left in place while a new attempt folder is written, so running
+  a batch twice leaves one copy and nothing is deleted.
 
 Redelivered arrivals (identical records under the same arrival_id) are removed with a
 stateful ``dropDuplicates`` on arrival_id whose state lives in the checkpoint. No
@@ -21,8 +22,21 @@ from pyspark.sql import functions as F
 
 from ..operators.admission import novel
 from ..plans.corpus import newcomers_of
-from ..plans.load_jobs import has_state, load_word_chain, save_corpus_state
-from ..session import read_table, work_dir
+from ..plans.load_jobs import (
+    finish_state,
+    latest_state,
+    load_word_chain,
+    new_state_dir,
+    save_corpus_state,
+)
+from ..session import (
+    attempt_path,
+    committed,
+    committed_output,
+    numbered_children,
+    read_table,
+    work_dir,
+)
 from ..sources import messages as msg
 from ..sources.store import SnapshotStore, load_time_literal
 
@@ -42,16 +56,25 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     )
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write a batch's rows once: a committed earlier attempt is kept as it is."""
+    spark = df.sparkSession
+    done = committed_output(spark, root, "batch", batch_id)
+    if done is None:
+        done = attempt_path(spark, root, "batch", batch_id)
+        df.write.parquet(done)
+    return done
 
 
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    """All committed batch outputs under ``root``, one attempt per batch."""
+    paths = {}
+    for n, _, path in numbered_children(spark, root, "batch"):
+        if n not in paths and committed(spark, path):
+            paths[n] = path
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
+    return spark.read.schema(schema).parquet(*[paths[n] for n in sorted(paths)])
 
 
 def _run(query_builder, checkpoint: str):
@@ -74,12 +97,14 @@ def stream_scan_messages(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = msg.classify_messages(batch).persist()
-        classified.where(F.col("reason").isNull()).select(
-            "line_id", *msg.MESSAGE_FIELDS, "raw"
-        ).write.mode("overwrite").parquet(_batch_path(f"{out}/messages", batch_id))
-        classified.where(F.col("reason").isNotNull()).select(
-            "line_id", "raw", "reason"
-        ).write.mode("overwrite").parquet(_batch_path(f"{out}/rejects", batch_id))
+        _write_batch(
+            classified.where(F.col("reason").isNull()).select("line_id", *msg.MESSAGE_FIELDS, "raw"),
+            f"{out}/messages", batch_id,
+        )
+        _write_batch(
+            classified.where(F.col("reason").isNotNull()).select("line_id", "raw", "reason"),
+            f"{out}/rejects", batch_id,
+        )
         classified.unpersist()
 
     _run(lines.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
@@ -158,7 +183,7 @@ def stream_store_upsert(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records, rejects = msg.split_messages(batch, ["arrival_id"])
-        rejects.write.mode("overwrite").parquet(_batch_path(f"{out}/rejects", batch_id))
+        _write_batch(rejects, f"{out}/rejects", batch_id)
         records = records.select("uid", "raw", F.col("arrival_id").alias("order"))
         old = store.before(batch_id + 1)
         store.commit_as(batch_id + 1, merge_batch(old, records, load_time_literal()),
@@ -180,26 +205,28 @@ def stream_admission(
     batches). Rejected records go to a side table. Returns the admitted table.
     """
     out = out_dir or work_dir(spark, "stream-admission")
-    if state_dir is None or not has_state(spark, state_dir):
-        state_dir = state_dir or f"{out}/corpus-state"
-        t_export = read_table(spark, tables_dir, "chat_export")
+    root = state_dir or f"{out}/corpus-state"
+    version = latest_state(spark, root)
+    if version is None:
+        version = new_state_dir(spark, root)
         save_corpus_state(
-            spark, t_export, read_table(spark, tables_dir, "lexicon"),
-            read_table(spark, tables_dir, "stop_words"), state_dir,
+            spark, read_table(spark, tables_dir, "chat_export"),
+            read_table(spark, tables_dir, "lexicon"),
+            read_table(spark, tables_dir, "stop_words"), version,
         )
-    chain = load_word_chain(spark, state_dir)
-    corpus = spark.read.parquet(f"{state_dir}/fingerprints").select("fingerprint")
+        finish_state(spark, version)
+    chain = load_word_chain(spark, version)
+    corpus = spark.read.parquet(f"{version}/fingerprints").select("fingerprint")
     store = _stream_store(spark, read_table(spark, tables_dir, "message_store"), f"{out}/store")
     distance = chain.settings.max_distance
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _, rejects = msg.split_messages(batch, ["arrival_id"])
-        rejects.write.mode("overwrite").parquet(_batch_path(f"{out}/rejects", batch_id))
+        _write_batch(rejects, f"{out}/rejects", batch_id)
         fresh = newcomers_of(batch, chain).select("arrival_id", "uid", "raw", "fingerprint")
         admitted = novel(fresh, corpus, "fingerprint", (), distance)
-        admitted.write.mode("overwrite").parquet(_batch_path(f"{out}/admitted", batch_id))
-        done = spark.read.parquet(_batch_path(f"{out}/admitted", batch_id))
+        done = spark.read.parquet(_write_batch(admitted, f"{out}/admitted", batch_id))
         old = store.before(batch_id + 1)
         records = done.select("uid", "raw", F.col("arrival_id").alias("order"))
         store.commit_as(batch_id + 1, merge_batch(old, records, load_time_literal()),

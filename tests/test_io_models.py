@@ -12,6 +12,7 @@ from chaffsieve.operators.clustering import assign_nearest, fit_kmeans, kmeans_c
 from chaffsieve.plans import load_jobs, message_jobs, point_jobs
 from chaffsieve.sources.libsvm import read_libsvm, write_libsvm
 from chaffsieve.sources.lines import (
+    latest_grouped_lines,
     read_grouped_lines,
     scan_lines,
     scan_lines_charset,
@@ -137,11 +138,13 @@ def test_lines_utf8_and_gbk(spark, tmp_path):
 def test_grouped_lines(spark, tmp_path):
     rows = [("007", "a"), ("007", "b"), ("x/y", "c"), (None, "d"), ("586301274", "e")]
     df = spark.createDataFrame(rows, "group_no string, uid string")
-    path = str(tmp_path / "ids")
-    write_grouped_lines(df, "group_no", "uid", path)
-    write_grouped_lines(df, "group_no", "uid", path)
-    back = sorted((r.group_no or "", r.uid) for r in read_grouped_lines(spark, path, "group_no", "uid").collect())
-    assert back == sorted((g or "", u) for g, u in rows)
+    root = str(tmp_path / "ids")
+    first = write_grouped_lines(df, "group_no", "uid", root)
+    second = write_grouped_lines(df, "group_no", "uid", root)
+    assert latest_grouped_lines(spark, root) == second != first
+    back = read_grouped_lines(spark, second, "group_no", "uid").collect()
+    assert sorted((r.group_no or "", r.uid) for r in back) == sorted((g or "", u) for g, u in rows)
+    assert {r.group_no for r in back} >= {"007", "x/y", "586301274", None}
 
 
 def test_snapshot_store(spark, tmp_path):
@@ -189,3 +192,19 @@ def test_streams_match_batch_jobs(spark, small_dir, tmp_path):
     store_again = {r.uid: (r.raw, r.status) for r in
                    stream_jobs.stream_store_upsert(spark, small_dir, str(tmp_path / "st")).collect()}
     assert store_again == want
+
+
+def test_versions_never_overwrite(spark, tmp_path):
+    from chaffsieve.plans.load_jobs import finish_state, latest_state, new_state_dir
+
+    root = str(tmp_path / "state")
+    first = new_state_dir(spark, root)
+    spark.range(3).write.parquet(f"{first}/fingerprints")
+    finish_state(spark, first)
+    # A load that stopped before finishing leaves a version without its marker.
+    stopped = new_state_dir(spark, root)
+    spark.range(1).write.parquet(f"{stopped}/fingerprints")
+    assert latest_state(spark, root) == first
+    third = new_state_dir(spark, root)
+    assert third not in (first, stopped)
+    assert spark.read.parquet(f"{stopped}/fingerprints").count() == 1
