@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.simhash import fingerprint128, hamming, token_hash
 from ..sources import messages as msg
+from ..session import cut_lineage
 from .corpus import ChatTables, corpus_from_tables, export_messages
 
 MESSAGE_COLUMNS = ["line_id", *msg.MESSAGE_FIELDS, "raw"]
@@ -121,8 +122,8 @@ def fingerprint_corpus_128(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hamming distances between the corpus versions of each repeated uid."""
-    corpus = corpus_from_tables(ChatTables(spark, tables_dir)).select(
-        "uid", "line_id", "fingerprint"
+    corpus = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select("uid", "line_id", "fingerprint")
     )
     # Only uids on two or more lines can pair; find them with a cheap count first so the
     # self-join never sees the (many) single-line uids.
