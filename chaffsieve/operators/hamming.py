@@ -92,16 +92,22 @@ def _widths(n_bands: int) -> list[int]:
     return [base + (1 if k < extra else 0) for k in range(n_bands)]
 
 
-def plan_cost(radii: list[int], n: int, self_join: bool = True) -> float:
-    """Rows emitted plus candidate pairs expected for ``n`` evenly spread fingerprints."""
+def plan_cost(radii: list[int], n: int, n_probes: int | None = None) -> float:
+    """Rows emitted plus candidate pairs expected for evenly spread fingerprints.
+
+    ``n`` fingerprints emit exact keys; ``n_probes`` (the same set for a self-join, when
+    None) emit probe keys. Candidates are probe rows times the targets sharing each key.
+    """
+    self_join = n_probes is None
+    n_probes = n if self_join else n_probes
     widths = _widths(len(radii))
     probes = [_probes(w, r) for w, r in zip(widths, radii)]
-    rows = n * (len(radii) + sum(probes))
-    pairs = float(n) * n * sum(p / 2.0 ** w for p, w in zip(probes, widths))
+    rows = n * len(radii) + n_probes * sum(probes)
+    pairs = float(n_probes) * n * sum(p / 2.0 ** w for p, w in zip(probes, widths))
     return rows + (pairs / 2 if self_join else pairs)
 
 
-def choose_radius(max_distance: int, n: int, self_join: bool = True,
+def choose_radius(max_distance: int, n: int, n_probes: int | None = None,
                   radii: tuple[int, ...] = (1, 2, 3)) -> int:
     """The probe radius whose band layout is cheapest for ``n`` distinct fingerprints.
 
@@ -111,7 +117,7 @@ def choose_radius(max_distance: int, n: int, self_join: bool = True,
     off from about a million distinct fingerprints per block.
     """
     usable = [r for r in radii if len(_layout(max_distance, r)) <= 64]
-    return min(usable, key=lambda r: plan_cost(_layout(max_distance, r), n, self_join))
+    return min(usable, key=lambda r: plan_cost(_layout(max_distance, r), n, n_probes))
 
 
 def band_plan(max_distance: int, bit_order: list[int] | None = None,
@@ -174,12 +180,14 @@ def fingerprint_stats(df: DataFrame, fp_col: str = "fingerprint") -> tuple[int,
 
 
 def _plan_for(df: DataFrame, fp_col: str, max_distance: int, balance: bool,
-              radius: int | None, self_join: bool) -> BandPlan:
+              radius: int | None, probes: DataFrame | None = None) -> BandPlan:
+    """Band plan for targets ``df`` (and, for a cross match, ``probes``)."""
     if not balance and radius is not None:
         return band_plan(max_distance, None, radius)
     n, order = fingerprint_stats(df, fp_col)
     if radius is None:
-        radius = choose_radius(max_distance, n, self_join)
+        n_probes = probes.count() if probes is not None else None
+        radius = choose_radius(max_distance, n, n_probes)
     return band_plan(max_distance, order if balance else None, radius)
 
 
@@ -280,7 +288,7 @@ def near_pairs(
     bit set to 1, so a pair differing by one bit in a band is produced exactly once and a
     pair agreeing on the band is produced in both orders, of which one is kept.
     """
-    plan = _plan_for(df, fp_col, max_distance, balance, radius, True)
+    plan = _plan_for(df, fp_col, max_distance, balance, radius)
     bands = plan.bands
     up_only = all(b.radius <= 1 for b in bands)
     block_cols = tuple(block_cols)
@@ -345,7 +353,7 @@ def near_matches(
     block columns, ``probe_fp``, ``target_fp``, payloads with ``_p``/``_t`` suffixes,
     ``distance``.
     """
-    plan = _plan_for(targets, target_fp, max_distance, balance, radius, False)
+    plan = _plan_for(targets, target_fp, max_distance, balance, radius, probes)
     bands = plan.bands
     block_cols = tuple(block_cols)
     probes, targets = spread(probes), spread(targets)
