@@ -33,12 +33,13 @@ from ..session import (
     attempt_path,
     committed,
     committed_output,
+    cut_lineage,
     numbered_children,
     read_table,
     work_dir,
 )
 from ..sources import messages as msg
-from ..sources.store import SnapshotStore, load_time_literal
+from ..sources.store import BROADCAST_WINNERS, SnapshotStore, load_time_literal
 
 STREAM_STORE_COLUMNS = ["uid", "raw", "version", "status", "updated_at", "last_order"]
 
@@ -138,7 +139,21 @@ def merge_batch(old: DataFrame, batch: DataFrame, load_time) -> DataFrame:
         F.col("updated_at").alias("old_updated_at"),
         F.col("last_order").alias("old_order"),
     )
-    m = o.join(best, "uid", "full_outer")
+    best = cut_lineage(best)
+    if best.count() <= BROADCAST_WINNERS:
+        # A micro-batch is small next to the store: merge the store where it lies.
+        small = F.broadcast(best)
+        seen = o.select("uid").join(small.select("uid"), "uid", "left_semi")
+        fresh = best.join(seen, "uid", "left_anti").select(
+            "uid",
+            *[F.lit(None).cast(t).alias(c) for c, t in [
+                ("old_raw", "string"), ("old_version", "bigint"), ("old_status", "string"),
+                ("old_updated_at", "timestamp_ntz"), ("old_order", "bigint")]],
+            "new_order", "new_raw",
+        )
+        m = o.join(small, "uid", "left").unionByName(fresh)
+    else:
+        m = o.join(best, "uid", "full_outer")
     is_new = F.col("old_version").isNull()
     touched = F.col("new_order").isNotNull()
     wins = touched & (F.col("old_order").isNull() | (F.col("new_order") > F.col("old_order")))

@@ -208,3 +208,19 @@ def test_versions_never_overwrite(spark, tmp_path):
     third = new_state_dir(spark, root)
     assert third not in (first, stopped)
     assert spark.read.parquet(f"{stopped}/fingerprints").count() == 1
+
+
+def test_upsert_paths_agree(spark, small_dir):
+    """The broadcast merge and the full outer join give the same snapshot."""
+    from chaffsieve.plans.corpus import ChatTables
+    from chaffsieve.sources import messages as msg
+    from chaffsieve.sources.store import latest_per_key
+
+    t = ChatTables(spark, small_dir)
+    records, _ = msg.scan_chat_messages(t.table("chat_arrivals"))
+    winners = latest_per_key(records, "uid", "arrival_id", "raw")
+    old = t.table("message_store")
+    cols = ["uid", "raw", "version", "status"]
+    small = sorted(tuple(r) for r in upsert(old, winners).select(*cols).collect())
+    large = sorted(tuple(r) for r in upsert(old, winners, broadcast_rows=0).select(*cols).collect())
+    assert small == large and len(small) > 0
