@@ -28,8 +28,13 @@ from ..session import ship_package
 _RUNS = regex.compile(r"(\p{Han}+)|((?:(?!\p{Han})[\p{L}\p{N}])+)")
 _HAN_ONLY = regex.compile(r"\A\p{Han}+\Z")
 
-# Upper bound on lexicon words shipped to every executor (about 100 MB as a Python set).
-MAX_BROADCAST_WORDS = 2_000_000
+# Upper bound on lexicon words shipped to executors. Every Python worker (one per task
+# slot) holds its own copy of the set, so 500k words (about 30 MB each) is the limit;
+# larger dictionaries are handled by joins instead.
+MAX_BROADCAST_WORDS = 500_000
+
+# Upper bound on stop words written into the plan as a hashed IN-set literal.
+MAX_INLINE_STOP_WORDS = 20_000
 
 
 def cut_text(text: str | None, words: frozenset, max_len: int) -> list[str]:
@@ -103,9 +108,9 @@ def remove_stopwords(
     Matching is exact, code point for code point. The stop list is a fixed dictionary; it
     becomes a hashed IN-set inside a JVM ``filter`` lambda, so no Python runs here.
     """
+    if stop_words.count() > MAX_INLINE_STOP_WORDS:
+        raise ValueError("stop list is too large to inline; use operators.words")
     stops = [r[0] for r in stop_words.select(word_col).distinct().collect()]
-    if len(stops) > MAX_BROADCAST_WORDS:
-        raise ValueError("stop list is larger than the broadcast bound")
     if not stops:
         return df.withColumn(out_col, F.col(tokens_col))
     return df.withColumn(out_col, F.filter(F.col(tokens_col), lambda t: ~t.isin(stops)))

@@ -12,7 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.segment import MAX_BROADCAST_WORDS, lexicon_words, segmenter
+from ..functions.segment import (
+    MAX_BROADCAST_WORDS,
+    MAX_INLINE_STOP_WORDS,
+    lexicon_words,
+    segmenter,
+)
 from ..functions.simhash import fingerprint
 from ..functions.text import clean_collapse, clean_delete
 from ..operators.screening import JOIN_NOTICE, MIN_WORDS, screen_corpus, screen_incoming
@@ -37,21 +42,23 @@ class TextSettings:
 class WordChain:
     """Clean, segment and stop-word filtering bound to one lexicon and stop list.
 
-    The lexicon and stop list are fixed dictionaries. Below ``max_broadcast_words`` each is
-    read once and shipped to executors (a broadcast set for the segmenter, a JVM IN-set
-    for the stop list). Above it, the same rules run as joins (``operators.words``), which
-    need the rows' key columns to put tokens back in order.
+    The lexicon and stop list are fixed dictionaries. Up to ``max_broadcast_words`` lexicon
+    words and ``max_inline_stop_words`` stop words, each is read once (counted first) and
+    shipped to executors: a broadcast set for the segmenter, a hashed IN-set inside the
+    plan for the stop list. Above those bounds the same rules run as joins
+    (``operators.words``), which need the rows' key columns to put tokens back in order.
     """
 
     def __init__(self, spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame,
                  settings: TextSettings = TextSettings(),
-                 max_broadcast_words: int = MAX_BROADCAST_WORDS):
+                 max_broadcast_words: int = MAX_BROADCAST_WORDS,
+                 max_inline_stop_words: int = MAX_INLINE_STOP_WORDS):
         self.settings = settings
         self.lexicon = lexicon
         self.stop_words = stop_words
         words = lexicon_words(lexicon, bound=max_broadcast_words)
         self.cut = segmenter(spark, words) if words is not None else None
-        if stop_words.count() <= max_broadcast_words:
+        if stop_words.count() <= min(max_broadcast_words, max_inline_stop_words):
             self.stops = sorted({r[0] for r in stop_words.select("word").collect()})
         else:
             self.stops = None
