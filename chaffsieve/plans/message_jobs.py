@@ -5,13 +5,14 @@ Every job takes ``(spark, tables_dir)`` and returns a DataFrame; nothing is coll
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.simhash import fingerprint128, hamming, token_hash
+from ..functions.text import clean_collapse, clean_delete
 from ..sources import messages as msg
 from ..session import cut_lineage
-from .corpus import ChatTables, corpus_from_tables, export_messages
+from .corpus import ChatTables, corpus_from_tables, export_messages, newcomers_of
 
 MESSAGE_COLUMNS = ["line_id", *msg.MESSAGE_FIELDS, "raw"]
 
@@ -57,16 +58,12 @@ def _messages_with(spark, tables_dir, settings=None):
 
 def clean_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies with white space and placeholders deleted: the segmenter's input."""
-    messages, chain = _messages_with(spark, tables_dir)
-    from ..functions.text import clean_delete
-
+    messages, _ = export_messages(ChatTables(spark, tables_dir).table("chat_export"))
     return messages.select("line_id", "uid", clean_delete(F.col("body")).alias("cleaned"))
 
 
 def clean_corpus_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies cleaned without gluing words: white space runs become one space."""
-    from ..functions.text import clean_collapse
-
     messages, _ = export_messages(ChatTables(spark, tables_dir).table("chat_export"))
     return messages.select("line_id", "uid", clean_collapse(F.col("body")).alias("cleaned"))
 
@@ -91,8 +88,6 @@ def filter_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screened arrivals: at least three words and no join notice in the raw line."""
-    from .corpus import newcomers_of
-
     t = ChatTables(spark, tables_dir)
     fresh = newcomers_of(t.table("chat_arrivals"), t.chain(), with_fingerprint=False)
     return fresh.select("arrival_id", "uid", "body", "words")
@@ -170,8 +165,7 @@ def top_tokens(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("messages")
     )
     top = per_token.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(n)
-    from pyspark.sql import Window
-
+    # The window sees only the n rows of the top-n, so one partition is fine.
     rank = F.row_number().over(Window.orderBy(F.col("occurrences").desc(), F.col("token").asc()))
     return top.select(
         rank.cast("int").alias("rank"),
