@@ -40,6 +40,12 @@ from ..functions.simhash import hamming
 from ..session import spread, with_column_once
 
 
+def _signed(v: int) -> int:
+    """A 64-bit pattern as the signed long Spark stores."""
+    v &= (1 << 64) - 1
+    return v - (1 << 64) if v >> 63 else v
+
+
 @dataclass(frozen=True)
 class Band:
     """A contiguous range of (permuted) fingerprint bits forming one join key."""
@@ -50,9 +56,11 @@ class Band:
 
     @property
     def mask(self) -> int:
-        return (1 << self.width) - 1
+        return _signed((1 << self.width) - 1)
 
     def key(self, fp: Column) -> Column:
+        if self.width == 64:
+            return fp
         return F.shiftrightunsigned(fp, self.shift).bitwiseAND(F.lit(self.mask))
 
     def popcount(self, xor: Column) -> Column:
@@ -200,7 +208,7 @@ def _exact_keys(fp: Column, bands: tuple[Band, ...]) -> Column:
 
 def _flip_masks(width: int, radius: int) -> list[int]:
     return [
-        sum(1 << j for j in bits)
+        _signed(sum(1 << j for j in bits))
         for r in range(radius + 1)
         for bits in itertools.combinations(range(width), r)
     ]
@@ -216,7 +224,10 @@ def _probe_keys(fp: Column, bands: tuple[Band, ...]) -> Column:
             if b.radius:
                 for j in range(b.width):
                     entries.append(
-                        F.struct(F.lit(k).alias("band"), key.bitwiseXOR(F.lit(1 << j)).alias("key"))
+                        F.struct(
+                            F.lit(k).alias("band"),
+                            key.bitwiseXOR(F.lit(_signed(1 << j))).alias("key"),
+                        )
                     )
         return F.array(*entries)
     def flipped(k: int, key: Column):
@@ -301,7 +312,7 @@ def near_pairs(
         own_key = F.element_at(
             F.array(*[b.key(F.col("pfp_p")) for b in bands]), F.col("band") + F.lit(1)
         )
-        probe = probe.where(F.col("key") >= own_key)
+        probe = probe.where(F.col("key").bitwiseAND(own_key) == own_key)
     # The exact side has one row per band, the probe side up to width + 1: build the
     # hash tables from the exact side, shuffled by key, whatever the size estimates say.
     x, p = exact.hint("shuffle_hash").alias("x"), probe.alias("p")

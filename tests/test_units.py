@@ -208,7 +208,7 @@ def planted(rng, n, spread=9):
     return out
 
 
-@pytest.mark.parametrize("d,radius", [(3, None), (7, None), (7, 2), (4, 2)])
+@pytest.mark.parametrize("d,radius", [(0, None), (1, None), (2, None), (3, None), (7, None), (7, 2), (4, 2)])
 def test_band_join_equals_brute_force(spark, d, radius):
     rng = random.Random(d)
     values = planted(rng, 400) + [0, 1, 3, (1 << 64) - 1, (1 << 63)]
@@ -297,3 +297,29 @@ def test_map_and_filter(spark):
     assert nums.rdd.getNumPartitions() == 3
     got = sorted(r.scaled for r in filter_threshold(project_scaled(nums, "x"), "scaled").collect())
     assert got == [12, 14, 16, 18]
+
+
+def test_band_join_property(spark):
+    """Random fingerprint sets with planted neighbours: the join equals brute force."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    word = st.integers(min_value=0, max_value=(1 << 64) - 1)
+    flips = st.lists(st.integers(min_value=0, max_value=63), max_size=9)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(word, flips, flips), min_size=1, max_size=40), st.integers(0, 9))
+    def check(seeds, d):
+        values = set()
+        for base, f1, f2 in seeds:
+            values.add(base)
+            for f in (f1, f2):
+                v = base
+                for bit in f:
+                    v ^= 1 << bit
+                values.add(v)
+        fps = spark.createDataFrame([(s64(v),) for v in values], "fingerprint long")
+        got = {(r.fp_a, r.fp_b) for r in near_pairs(fps, max_distance=d).collect()}
+        assert got == brute_pairs(values, d)
+
+    check()
