@@ -69,7 +69,7 @@ def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
 
     Filters on a projected column are pushed below the projection with the expression
     copied into them, which would run an expensive expression (a JSON parse, a Python
-    UDF) once per reference. Producing the value through a one-element ``explode`` keeps
+    UDF) once per use. Producing the value through a one-element ``explode`` keeps
     it a plain column for everything above.
     """
     others = [c for c in df.columns if c != name]

@@ -70,7 +70,7 @@ def classify_messages(df: DataFrame, raw_col: str = "raw") -> DataFrame:
     The parse happens once per line. It is produced by a one-element generator
     (``explode`` of a one-item array), because a plain projection would let the optimizer
     push the later ``reason`` filters below it and inline ``from_json`` into them, parsing
-    every line once per reference.
+    every line once per use.
     """
     parsed = F.col("__msg")
     out = with_column_once(df, "__msg", parse_message(F.col(raw_col)))
