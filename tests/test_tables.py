@@ -235,3 +235,21 @@ def test_json_exports(spark, tables):
     assert sum(r.messages for r in arrays) == len(t.messages)
     flat = [obj for r in sorted(arrays, key=lambda r: r.file_name) for obj in json.loads(r.json)]
     assert sorted(map(json.dumps, flat)) == sorted(map(json.dumps, objects.values()))
+
+
+def test_clustered_loads(spark, tables, tmp_path):
+    """Laws of the k-means-blocked loads.
+
+    Survivors are corpus lines, and novelty can only grow when comparisons are removed.
+    (Keep-first survivors are not monotone under blocking, so no such law is checked.)
+    """
+    folder, t = tables
+    root = str(tmp_path / "clustered")
+    snap = model_jobs.bulk_load(spark, folder, root).collect()
+    changed = {r.uid: r.raw for r in snap if r.status != "kept"}
+    corpus_raws = {(m["uid"], m["raw"]) for m in t.corpus.values()}
+    assert changed and all((u, raw) in corpus_raws for u, raw in changed.items())
+    later = model_jobs.incremental_load(spark, folder, root).collect()
+    admitted = {r.uid for r in later if r.status != "kept"}
+    novel_global = {r.uid for r in dedup_jobs.novel_messages(spark, folder).collect()}
+    assert novel_global <= admitted <= {m["uid"] for m in t.newcomers.values()}
