@@ -253,3 +253,14 @@ def test_clustered_loads(spark, tables, tmp_path):
     admitted = {r.uid for r in later if r.status != "kept"}
     novel_global = {r.uid for r in dedup_jobs.novel_messages(spark, folder).collect()}
     assert novel_global <= admitted <= {m["uid"] for m in t.newcomers.values()}
+
+
+def test_plan_evaluates_parse_and_udfs_once(spark, small_dir):
+    """Filters must not copy the JSON parse or the Python UDFs into extra evaluations."""
+    import re
+
+    plan = message_jobs.fingerprint_corpus(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"from_json\(", plan)) == 1
+    assert len(re.findall(r"_cut\(", plan)) == 1
+    assert len(re.findall(r"_fingerprint64\(", plan)) == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
