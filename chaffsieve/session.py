@@ -27,18 +27,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="chaffsieve-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run, under the session's checkpoint folder."""
+    """The path of a folder not used before, under the session's checkpoint folder."""
     root = checkpoint_dir(spark)
-    path = f"{root.rstrip('/')}/chaffsieve-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/chaffsieve-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors; unlike one, its
+    size is known to the planner, which then broadcasts it only when it is small.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
