@@ -136,8 +136,9 @@ def likely_sets(docs: DataFrame, sets: DataFrame, smallest: int) -> DataFrame:
     hits = lowest.join(_shared(lowest).select("hash"), "hash").distinct().groupBy("node", "n").agg(F.count("*").alias("hits"))
     likely = hits.filter(F.col("hits") >= 1 + F.floor(needed / 20)).select("node")
     # one document for each set
-    chosen = (sets.join(likely, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("d"))
-              .select(F.col("d.doc_id").alias("chosen id"), F.col("d.text_hash").alias("chosen hash")))
+    chosen = stored(sets.join(likely, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("d"))
+                    .select(F.col("d.doc_id").alias("chosen id"), F.col("d.text_hash").alias("chosen hash")),
+                    "similar-chosen")
     texts = docs.select("doc_id", "text").join(
         chosen, F.col("doc_id").eqNullSafe(F.col("chosen id")) & (F.xxhash64("text") == F.col("chosen hash")), "left_semi")
 
@@ -215,7 +216,10 @@ def linked_sets(likely: DataFrame, links: DataFrame) -> DataFrame:
                     F.exists("pivots", lambda p: p["node"] == F.col("node")).alias("done")), "similar-lists")
         if compared.isEmpty():
             return names
-        pairs = (compared.filter(F.size("partners") > 0).select("node", F.explode("partners").alias("other"))
+        # the lists of a group have mostly the same pivots
+        once = compared.filter(F.size("partners") > 0).groupBy("node").agg(
+            F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+        pairs = (once.select("node", F.explode("partners").alias("other"))
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         a = likely.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("s_a"))
         b = likely.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("s_b"))
