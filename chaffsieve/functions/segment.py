@@ -29,8 +29,7 @@ _RUNS = regex.compile(r"(\p{Han}+)|((?:(?!\p{Han})[\p{L}\p{N}])+)")
 _HAN_ONLY = regex.compile(r"\A\p{Han}+\Z")
 
 # Upper bound on lexicon words shipped to executors. Every Python worker (one per task
-# slot) holds its own copy of the set, so 500k words (about 30 MB each) is the limit;
-# larger dictionaries are handled by joins instead.
+# slot) holds its own copy of the set, so 500k words (about 30 MB each) is the limit.
 MAX_BROADCAST_WORDS = 500_000
 
 # Upper bound on stop words written into the plan as a hashed IN-set literal.
@@ -59,8 +58,8 @@ def cut_text(text: str | None, words: frozenset, max_len: int) -> list[str]:
 
 
 def lexicon_words(lexicon: DataFrame, word_col: str = "word",
-                  bound: int = MAX_BROADCAST_WORDS) -> list[str] | None:
-    """The Han words of a lexicon table, or None when there are too many to ship.
+                  bound: int = MAX_BROADCAST_WORDS) -> list[str]:
+    """The Han words of a lexicon table; an error when there are too many to ship.
 
     Words with a non-Han character can never match inside a Han run and are left out.
     The count is taken first, so an oversized lexicon never reaches the driver.
@@ -69,7 +68,7 @@ def lexicon_words(lexicon: DataFrame, word_col: str = "word",
         F.col("w").rlike(r"\A\p{IsHan}{2,}\z")
     )
     if words.count() > bound:
-        return None
+        raise ValueError(f"the lexicon has more than {bound} words")
     return [r.w for r in words.distinct().collect()]
 
 
@@ -89,28 +88,3 @@ def segmenter(spark: SparkSession, words: list[str]) -> "callable":
         return _cut(col)
 
     return cut
-
-
-def tokenize(
-    df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "tokens"
-) -> DataFrame:
-    """Add ``out_col``: the ordered tokens of ``text_col`` (empty array if none)."""
-    cut = segmenter(df.sparkSession, lexicon_words(lexicon))
-    return df.withColumn(out_col, cut(F.col(text_col)))
-
-
-def remove_stopwords(
-    df: DataFrame, tokens_col: str, stop_words: DataFrame, out_col: str = "words",
-    word_col: str = "word",
-) -> DataFrame:
-    """Add ``out_col``: the tokens that are not stop words, order and repeats kept.
-
-    Matching is exact, code point for code point. The stop list is a fixed dictionary; it
-    becomes a hashed IN-set inside a JVM ``filter`` lambda, so no Python runs here.
-    """
-    if stop_words.count() > MAX_INLINE_STOP_WORDS:
-        raise ValueError("stop list is too large to inline; use operators.words")
-    stops = [r[0] for r in stop_words.select(word_col).distinct().collect()]
-    if not stops:
-        return df.withColumn(out_col, F.col(tokens_col))
-    return df.withColumn(out_col, F.filter(F.col(tokens_col), lambda t: ~t.isin(stops)))

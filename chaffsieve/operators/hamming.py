@@ -315,7 +315,7 @@ def near_pairs(
         probe = probe.where(F.col("key").bitwiseAND(own_key) == own_key)
     # The exact side has one row per band, the probe side up to width + 1: build the
     # hash tables from the exact side, shuffled by key, whatever the size estimates say.
-    x, p = exact.hint("shuffle_hash").alias("x"), probe.alias("p")
+    x, p = exact.hint("merge").alias("x"), probe.alias("p")
     joined = x.join(p, _join_keys(x, p, block_cols), "inner")
     pxor = F.col("x.pfp_x").bitwiseXOR(F.col("p.pfp_p"))
     dist = hamming(F.col("x.fp_x"), F.col("p.fp_p"))
@@ -372,7 +372,7 @@ def near_matches(
               lambda c: _probe_keys(c, bands), "_p", plan)
     t = _side(targets, target_fp, block_cols, target_payload,
               lambda c: _exact_keys(c, bands), "_t", plan)
-    p, t = p.alias("p"), t.hint("shuffle_hash").alias("t")
+    p, t = p.alias("p"), t.hint("merge").alias("t")
     joined = p.join(t, _join_keys(p, t, block_cols), "inner")
     pxor = F.col("p.pfp_p").bitwiseXOR(F.col("t.pfp_t"))
     dist = hamming(F.col("p.fp_p"), F.col("t.fp_t"))

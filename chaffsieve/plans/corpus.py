@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segment import (
-    MAX_BROADCAST_WORDS,
     MAX_INLINE_STOP_WORDS,
     lexicon_words,
     segmenter,
@@ -21,7 +20,6 @@ from ..functions.segment import (
 from ..functions.simhash import fingerprint
 from ..functions.text import clean_collapse, clean_delete
 from ..operators.screening import JOIN_NOTICE, MIN_WORDS, screen_corpus, screen_incoming
-from ..operators.words import remove_stopwords_by_join, tokenize_by_join
 from ..session import read_table, spread, with_column_once
 from ..sources.messages import scan_chat_messages, split_messages
 
@@ -42,36 +40,24 @@ class TextSettings:
 class WordChain:
     """Clean, segment and stop-word filtering bound to one lexicon and stop list.
 
-    The lexicon and stop list are fixed dictionaries. Up to ``max_broadcast_words`` lexicon
-    words and ``max_inline_stop_words`` stop words, each is read once (counted first) and
-    shipped to executors: a broadcast set for the segmenter, a hashed IN-set inside the
-    plan for the stop list. Above those bounds the same rules run as joins
-    (``operators.words``), which need the rows' key columns to put tokens back in order.
+    Both are fixed dictionaries: each is counted, read once and shipped to executors, the
+    lexicon as a broadcast set, the stop list as a hashed IN-set inside the plan. More than
+    ``MAX_BROADCAST_WORDS`` lexicon words or ``MAX_INLINE_STOP_WORDS`` stop words are an error.
     """
 
     def __init__(self, spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame,
-                 settings: TextSettings = TextSettings(),
-                 max_broadcast_words: int = MAX_BROADCAST_WORDS,
-                 max_inline_stop_words: int = MAX_INLINE_STOP_WORDS):
+                 settings: TextSettings = TextSettings()):
         self.settings = settings
-        self.lexicon = lexicon
-        self.stop_words = stop_words
-        words = lexicon_words(lexicon, bound=max_broadcast_words)
-        self.cut = segmenter(spark, words) if words is not None else None
-        if stop_words.count() <= min(max_broadcast_words, max_inline_stop_words):
-            self.stops = sorted({r[0] for r in stop_words.select("word").collect()})
-        else:
-            self.stops = None
-
-    @property
-    def broadcast(self) -> bool:
-        return self.cut is not None and self.stops is not None
+        self.cut = segmenter(spark, lexicon_words(lexicon))
+        if stop_words.count() > MAX_INLINE_STOP_WORDS:
+            raise ValueError(f"the stop list has more than {MAX_INLINE_STOP_WORDS} words")
+        self.stops = sorted({r[0] for r in stop_words.select("word").collect()})
 
     def clean(self, text):
         return clean_delete(text) if self.settings.clean_mode == "delete" else clean_collapse(text)
 
     def tokens(self, text):
-        """Tokens of a body column (only when the lexicon is shipped to executors)."""
+        """Tokens of a body column."""
         return self.cut(self.clean(text))
 
     def drop_stops(self, tokens):
@@ -83,31 +69,13 @@ class WordChain:
         """The message words of a body column: clean, segment, remove stop words."""
         return self.drop_stops(self.tokens(text))
 
-    def add_tokens(self, df: DataFrame, body_col: str, key_cols: list[str],
+    def add_tokens(self, df: DataFrame, body_col: str,
                    out_col: str = "tokens") -> DataFrame:
-        if self.cut is not None:
-            return with_column_once(df, out_col, self.tokens(F.col(body_col)))
-        cleaned = df.withColumn("__cleaned", self.clean(F.col(body_col)))
-        return tokenize_by_join(cleaned, key_cols, "__cleaned", self.lexicon, out_col).drop(
-            "__cleaned"
-        )
-
-    def add_words(self, df: DataFrame, body_col: str = "body",
-                  key_cols: list[str] | None = None) -> DataFrame:
-        """Add ``words``: the message words of ``body_col``.
-
-        ``key_cols`` (unique per row) are needed only when a dictionary is too large to
-        ship; by default the first column is taken as the key.
-        """
-        if self.broadcast:
-            return with_column_once(df, "words", self.words(F.col(body_col)))
-        keys = key_cols or [df.columns[0]]
-        tokens = self.add_tokens(df, body_col, keys, "__tokens")
-        if self.stops is not None:
-            out = with_column_once(tokens, "words", self.drop_stops(F.col("__tokens")))
-        else:
-            out = remove_stopwords_by_join(tokens, keys, "__tokens", self.stop_words, "words")
-        return out.drop("__tokens")
+        return with_column_once(df, out_col, self.tokens(F.col(body_col)))
+
+    def add_words(self, df: DataFrame, body_col: str = "body") -> DataFrame:
+        """Add ``words``: the message words of ``body_col``."""
+        return with_column_once(df, "words", self.words(F.col(body_col)))
 
 
 @dataclass
@@ -133,7 +101,7 @@ def export_messages(export: DataFrame, with_file: bool = False) -> tuple[DataFra
 def corpus_of(messages: DataFrame, chain: WordChain, with_fingerprint: bool = True) -> DataFrame:
     """Screened corpus messages with their words (and fingerprints)."""
     s = chain.settings
-    corpus = screen_corpus(chain.add_words(messages, "body", ["line_id"]), s.marker, s.min_words)
+    corpus = screen_corpus(chain.add_words(messages, "body"), s.marker, s.min_words)
     if with_fingerprint:
         corpus = corpus.withColumn("fingerprint", fingerprint(F.col("words")))
     return corpus
@@ -144,7 +112,7 @@ def newcomers_of(arrivals: DataFrame, chain: WordChain, with_fingerprint: bool =
     s = chain.settings
     records, _ = scan_chat_messages(arrivals)
     fresh = screen_incoming(
-        chain.add_words(records, "body", ["arrival_id"]), s.marker, s.min_words
+        chain.add_words(records, "body"), s.marker, s.min_words
     )
     if with_fingerprint:
         fresh = fresh.withColumn("fingerprint", fingerprint(F.col("words")))

@@ -120,10 +120,6 @@ def latest_state(spark: SparkSession, state_root: str, needs: str | None = None)
     return None
 
 
-def has_state(spark: SparkSession, state_root: str) -> bool:
-    return latest_state(spark, state_root) is not None
-
-
 def bulk_load_global(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
     settings: TextSettings = TextSettings(),
@@ -203,18 +199,13 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store read back as a screened corpus of (uid, body, words)."""
     t = ChatTables(spark, tables_dir)
     docs = t.table("message_store").select("uid", "raw")
-    parsed = msg.parse_message(F.col("raw"))
-    bodies = docs.select(
-        "uid",
-        parsed.alias("m"),
-        msg.reject_reason(F.col("raw"), parsed).alias("reason"),
-    ).where(
-        # The document id is the store key, so only the body decides here.
-        F.col("reason").isin("no_uid") & F.col("m.body").isNotNull() | F.col("reason").isNull()
-    ).select("uid", F.col("m.body").alias("body"))
+    # the document id is the store key, so only the body decides here
+    bodies = msg.classify_messages(docs.withColumnRenamed("uid", "key")).where(
+        F.col("reason").isNull() | (F.col("reason") == "no_uid") & F.col("body").isNotNull()
+    ).select(F.col("key").alias("uid"), "body")
     chain = t.chain()
     s = chain.settings
-    return screen_corpus(chain.add_words(bodies, "body", ["uid"]), s.marker, s.min_words).select(
+    return screen_corpus(chain.add_words(bodies, "body"), s.marker, s.min_words).select(
         "uid", "body", "words"
     )
 

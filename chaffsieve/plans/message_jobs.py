@@ -71,13 +71,13 @@ def clean_corpus_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered word tokens of every cleaned message."""
     messages, chain = _messages_with(spark, tables_dir)
-    return chain.add_tokens(messages, "body", ["line_id"]).select("line_id", "uid", "tokens")
+    return chain.add_tokens(messages, "body").select("line_id", "uid", "tokens")
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message words: tokens without stop words."""
     messages, chain = _messages_with(spark, tables_dir)
-    return chain.add_words(messages, "body", ["line_id"]).select("line_id", "uid", "words")
+    return chain.add_words(messages, "body").select("line_id", "uid", "words")
 
 
 def filter_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,6 +73,9 @@ def write_lines(df: DataFrame, col: str, path: str, mode: str = "errorifexists",
     out.write.mode(mode).option("lineSep", "\n").text(path)
 
 
+GROUP_MARK = ":"
+
+
 def write_grouped_lines(df: DataFrame, group_col: str, value_col: str, root: str) -> str:
     """Write ``value_col`` as UTF-8 lines, one folder per value of ``group_col``.
 
@@ -81,12 +84,14 @@ def write_grouped_lines(df: DataFrame, group_col: str, value_col: str, root: str
     Returns the version's path. Rows are rebalanced by group first, so each group folder
     gets few files instead of one per input task; adaptive execution splits a very large
     group over several tasks and merges small ones. Folder names use Spark's partition
-    naming (``group=value``, escaped; null goes to the default partition folder).
+    naming (``group=:value``, escaped; null goes to the default partition folder, and the mark
+    before the value keeps the empty group apart from it).
     """
     spark = df.sparkSession
     path = attempt_path(spark, root, "ids", next_number(spark, root, "ids"))
-    rows = df.select(F.col(value_col).alias("value"), F.col(group_col)).hint("rebalance", group_col)
-    rows.write.partitionBy(group_col).text(path)
+    named = F.concat(F.lit(GROUP_MARK), F.col(group_col)).alias(group_col)
+    rows = df.select(F.col(value_col).alias("value"), named).hint("rebalance", group_col)
+    rows.write.partitionBy(group_col).option("lineSep", "\n").text(path)
     return path
 
 
@@ -101,5 +106,5 @@ def read_grouped_lines(spark: SparkSession, path: str, group_col: str, value_col
     schema = T.StructType(
         [T.StructField("value", T.StringType()), T.StructField(group_col, T.StringType())]
     )
-    df = spark.read.schema(schema).option("basePath", path).text(path)
-    return df.select(F.col(group_col), F.col("value").alias(value_col))
+    df = spark.read.schema(schema).option("basePath", path).option("lineSep", "\n").text(path)
+    return df.select(F.expr(f"substring(`{group_col}`, {len(GROUP_MARK) + 1})").alias(group_col), F.col("value").alias(value_col))

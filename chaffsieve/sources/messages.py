@@ -43,22 +43,33 @@ STRICT_JSON_OPTIONS = {
 
 MESSAGE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType(), True) for f in MESSAGE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
+_END = "end of message"
+_WRAPPER_SCHEMA = T.StructType([
+    T.StructField("message", MESSAGE_SCHEMA), T.StructField(_END, T.StringType()),
+    T.StructField(_CORRUPT, T.StringType()),
+])
 
 REJECT_REASONS = ("blank", "malformed", "no_uid", "no_body")
 
 
 def parse_message(raw: Column) -> Column:
-    """Parse one JSON text into a struct of the message fields plus a corrupt marker."""
-    return F.from_json(raw, MESSAGE_SCHEMA, STRICT_JSON_OPTIONS)
+    """Parse one JSON text into a struct of the message fields; null unless it is one object.
+
+    The parser stops after the first complete value. So the text is read as a member of a
+    wrapper, whose own last member is only found when nothing else follows the text.
+    """
+    wrapped = F.concat(F.lit('{"message":'), raw, F.lit(f',"{_END}":"{_END}"}}'))
+    read = F.from_json(wrapped, _WRAPPER_SCHEMA, STRICT_JSON_OPTIONS)
+    return F.transform(F.array(read), lambda r: F.when(
+        r[_CORRUPT].isNull() & (r[_END] == _END), r["message"]))[0]
 
 
 def reject_reason(raw: Column, parsed: Column) -> Column:
     """The first reject reason that applies to a line, or null for a usable message."""
     return (
         F.when(raw.rlike(r"\A[ \t\r\n]*\z"), F.lit("blank"))
-        .when(parsed.isNull() | parsed[_CORRUPT].isNotNull(), F.lit("malformed"))
+        .when(parsed.isNull(), F.lit("malformed"))
         .when(parsed["uid"].isNull() | (parsed["uid"] == F.lit("")), F.lit("no_uid"))
         .when(parsed["body"].isNull(), F.lit("no_body"))
     )

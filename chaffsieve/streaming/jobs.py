@@ -39,21 +39,19 @@ from ..session import (
     work_dir,
 )
 from ..sources import messages as msg
-from ..sources.store import BROADCAST_WINNERS, SnapshotStore, load_time_literal
+from ..sources.store import SnapshotStore, load_time_literal
 
 STREAM_STORE_COLUMNS = ["uid", "raw", "version", "status", "updated_at", "last_order"]
 
 
-def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    # A table may be one Parquet file beside others in a folder: stream the folder and
-    # keep only that table's files.
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream a table that is one Parquet file or a folder of part files."""
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
+        .option("maxFilesPerTrigger", files_per_batch)
+        # a pattern may match a file, a plain path must be a folder
+        .parquet(f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
     )
 
 
@@ -139,21 +137,7 @@ def merge_batch(old: DataFrame, batch: DataFrame, load_time) -> DataFrame:
         F.col("updated_at").alias("old_updated_at"),
         F.col("last_order").alias("old_order"),
     )
-    best = cut_lineage(best)
-    if best.count() <= BROADCAST_WINNERS:
-        # A micro-batch is small next to the store: merge the store where it lies.
-        small = F.broadcast(best)
-        seen = o.select("uid").join(small.select("uid"), "uid", "left_semi")
-        fresh = best.join(seen, "uid", "left_anti").select(
-            "uid",
-            *[F.lit(None).cast(t).alias(c) for c, t in [
-                ("old_raw", "string"), ("old_version", "bigint"), ("old_status", "string"),
-                ("old_updated_at", "timestamp_ntz"), ("old_order", "bigint")]],
-            "new_order", "new_raw",
-        )
-        m = o.join(small, "uid", "left").unionByName(fresh)
-    else:
-        m = o.join(best, "uid", "full_outer")
+    m = o.join(best, "uid", "full_outer")
     is_new = F.col("old_version").isNull()
     touched = F.col("new_order").isNotNull()
     wins = touched & (F.col("old_order").isNull() | (F.col("new_order") > F.col("old_order")))

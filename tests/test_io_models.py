@@ -209,17 +209,30 @@ def test_versions_never_overwrite(spark, tmp_path):
     assert spark.read.parquet(f"{stopped}/fingerprints").count() == 1
 
 
-def test_upsert_paths_agree(spark, small_dir):
-    """The broadcast merge and the full outer join give the same snapshot."""
-    from chaffsieve.plans.corpus import ChatTables
-    from chaffsieve.sources import messages as msg
-    from chaffsieve.sources.store import latest_per_key
-
-    t = ChatTables(spark, small_dir)
-    records, _ = msg.scan_chat_messages(t.table("chat_arrivals"))
-    winners = latest_per_key(records, "uid", "arrival_id", "raw")
-    old = t.table("message_store")
-    cols = ["uid", "raw", "version", "status"]
-    small = sorted(tuple(r) for r in upsert(old, winners).select(*cols).collect())
-    large = sorted(tuple(r) for r in upsert(old, winners, broadcast_rows=0).select(*cols).collect())
-    assert small == large and len(small) > 0
+def test_nothing_may_follow_a_message(spark):
+    from chaffsieve.sources.messages import classify_messages
+
+    good = '{"uid": "1", "body": "b"}'
+    lines = [good, f" {good} ", f"{good} trailing", good + "}", good + good, f"[{good}]", "null", "", None, '{"uid": "1"']
+    rows = classify_messages(spark.createDataFrame(list(enumerate(lines)), "n int, raw string")).collect()
+    assert [r.n for r in rows if r.reason is None] == [0, 1]
+
+
+def test_empty_groups_and_carriage_returns_survive(spark, tmp_path):
+    rows = [("", "a\rb"), (None, "c"), ("x/y", "d"), (":", "e")]
+    path = write_grouped_lines(spark.createDataFrame(rows, "g string, v string"), "g", "v", str(tmp_path))
+    back = read_grouped_lines(spark, path, "g", "v").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path, parts):
+    from chaffsieve.plans.message_jobs import scan_messages
+    from chaffsieve.streaming.jobs import stream_scan_messages
+
+    export = spark.read.parquet(f"{small_dir}/chat_export.parquet")
+    export.repartition(parts).write.parquet(f"{tmp_path}/chat_export.parquet")
+    streamed = stream_scan_messages(spark, str(tmp_path)).count()
+    assert streamed == scan_messages(spark, small_dir).count() > 0
+
+

@@ -214,17 +214,12 @@ def test_features(spark, tables):
         assert math.isclose(r.idf, math.log((n + 1) / (r.df + 1)))
 
 
-def test_join_path_for_large_dictionaries(spark, tables):
-    """With a broadcast bound of zero, segmentation and stop words run as joins."""
-    from chaffsieve.plans.corpus import ChatTables, WordChain, export_messages
+def test_a_lexicon_too_large_to_ship_is_refused(spark, tables):
+    from chaffsieve.functions.segment import lexicon_words
 
-    folder, t = tables
-    ct = ChatTables(spark, folder)
-    chain = WordChain(spark, ct.table("lexicon"), ct.table("stop_words"), max_broadcast_words=0)
-    assert not chain.broadcast
-    messages, _ = export_messages(ct.table("chat_export"))
-    got = {r.line_id: list(r.words) for r in chain.add_words(messages, "body", ["line_id"]).collect()}
-    assert got == t.words
+    folder, _ = tables
+    with pytest.raises(ValueError, match="more than 10 words"):
+        lexicon_words(spark.read.parquet(f"{folder}/lexicon.parquet"), bound=10)
 
 
 def test_json_exports(spark, tables):
