@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # no disk reserved ahead, which would outweigh the state where partitions are many
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 SALTS = 16
 
