@@ -109,8 +109,13 @@ def corpus_of(messages: DataFrame, chain: WordChain, with_fingerprint: bool = Tr
 
 def newcomers_of(arrivals: DataFrame, chain: WordChain, with_fingerprint: bool = True) -> DataFrame:
     """Screened arrivals (one per arrival_id) with their words (and fingerprints)."""
-    s = chain.settings
     records, _ = scan_chat_messages(arrivals)
+    return screened_newcomers(records, chain, with_fingerprint)
+
+
+def screened_newcomers(records: DataFrame, chain: WordChain, with_fingerprint: bool = True) -> DataFrame:
+    """Parsed arrivals that pass the screen, with their words (and fingerprints)."""
+    s = chain.settings
     fresh = screen_incoming(
         chain.add_words(records, "body"), s.marker, s.min_words
     )

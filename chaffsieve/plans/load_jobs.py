@@ -11,7 +11,12 @@ stopped load leaves the previous state current. A version holds:
     lexicon/        the segmentation dictionary used
     stop_words/     the stop list used
     settings/       the text settings (clean mode, marker, minimum words, distance)
-and the store snapshots live beside the versions in ``<state root>/store``.
+and the store snapshots live beside the versions in ``<state root>/store``. Arrivals that
+are not messages are in ``<state root>/arrival_rejects-<snapshot number>``.
+
+A load has a name, by default made of its kind and its folder of tables. Running a load
+again that has finished returns the snapshot it wrote and changes nothing, so each record
+is admitted once. Name the load when a folder holds new records under an old path.
 
 Later loads read the fingerprints and the word settings back instead of recomputing or
 retraining anything, so their words and fingerprints agree with the corpus's.
@@ -27,10 +32,10 @@ from pyspark.sql import functions as F
 from ..operators.admission import novel
 from ..operators.dedup import keep_first
 from ..operators.screening import screen_corpus
-from ..session import attempt_path, numbered_children, path_exists, next_number, work_dir
+from ..session import attempt_path, cut_lineage, next_number, numbered_children, path_exists, work_dir
 from ..sources import messages as msg
 from ..sources.store import SnapshotStore, latest_per_key, store_get as get_docs, upsert
-from .corpus import ChatTables, TextSettings, WordChain, corpus_of, export_messages, newcomers_of
+from .corpus import ChatTables, TextSettings, WordChain, corpus_of, export_messages, screened_newcomers
 
 
 # What store_get returns, stated in SQL over the tables (DuckDB dialect).
@@ -120,19 +125,35 @@ def latest_state(spark: SparkSession, state_root: str, needs: str | None = None)
     return None
 
 
+def fresh_arrivals(arrivals: DataFrame, chain: WordChain, root: str, number: int) -> DataFrame:
+    """Screened arrivals (arrival_id, uid, raw, words, fingerprint), segmented once.
+
+    Arrivals that are not messages are written to ``arrival_rejects-<number>`` under ``root``.
+    """
+    records, rejects = msg.scan_chat_messages(arrivals)
+    rejects.select("arrival_id", "raw", "reason").write.parquet(
+        attempt_path(arrivals.sparkSession, root, "arrival_rejects", number))
+    return cut_lineage(screened_newcomers(records, chain).select(
+        "arrival_id", "uid", "raw", "words", "fingerprint"))
+
+
 def bulk_load_global(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-    settings: TextSettings = TextSettings(),
+    settings: TextSettings = TextSettings(), load_id: str | None = None,
 ) -> DataFrame:
     """First load: parse, screen, fingerprint, keep-first over the whole corpus, upsert.
 
     Survivors are upserted into the store that starts as ``message_store``; per uid the
     surviving line with the highest line_id wins and its raw is stored unchanged. Returns
-    the new snapshot as written. Rerunning on a fresh state folder gives the same rows
-    (apart from the load time).
+    the new snapshot as written; a finished load is not repeated.
     """
     t = ChatTables(spark, tables_dir)
     root = state_dir or work_dir(spark, "bulk-load")
+    load_id = load_id or f"bulk {tables_dir}"
+    store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
+    if (done := store.finished_load(load_id)) is not None:
+        return done
+    number = store.begin_load(load_id)
     version = new_state_dir(spark, root)
     corpus, _ = save_corpus_state(
         spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), version, settings
@@ -140,22 +161,27 @@ def bulk_load_global(
     finish_state(spark, version)
     kept = keep_first(corpus, "line_id", "fingerprint", (), settings.max_distance)
     winners = latest_per_key(kept, "uid", "line_id", "raw")
-    store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
-    return store.commit(upsert(store.current(), winners))
+    return store.commit_as(number, upsert(store.before(number), winners))
 
 
 def incremental_load_global(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Later load: admit arrivals novel against the saved corpus fingerprints, upsert them.
 
     ``state_dir`` is the state root of a bulk load; its newest finished version is used.
     Without one the corpus state is first built from ``chat_export``; the old
     store snapshot is the store's current one, or ``message_store``. Admitted records do
-    not join the comparison set. Per uid the highest admitted arrival_id wins.
+    not join the comparison set. Per uid the highest admitted arrival_id wins. A finished
+    load is not repeated.
     """
     t = ChatTables(spark, tables_dir)
     root = state_dir or work_dir(spark, "corpus-state")
+    load_id = load_id or f"arrivals {tables_dir}"
+    store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
+    if (done := store.finished_load(load_id)) is not None:
+        return done
+    number = store.begin_load(load_id)
     version = latest_state(spark, root)
     if version is None:
         version = new_state_dir(spark, root)
@@ -165,7 +191,7 @@ def incremental_load_global(
         finish_state(spark, version)
     chain = load_word_chain(spark, version)
     corpus = spark.read.parquet(f"{version}/fingerprints")
-    fresh = newcomers_of(t.table("chat_arrivals"), chain)
+    fresh = fresh_arrivals(t.table("chat_arrivals"), chain, root, number)
     admitted = novel(
         fresh.select("arrival_id", "uid", "raw", "fingerprint"),
         corpus.select("fingerprint"),
@@ -174,8 +200,7 @@ def incremental_load_global(
         chain.settings.max_distance,
     )
     winners = latest_per_key(admitted, "uid", "arrival_id", "raw")
-    store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
-    return store.commit(upsert(store.current(), winners))
+    return store.commit_as(number, upsert(store.before(number), winners))
 
 
 def store_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -193,6 +193,37 @@ def test_loads(spark, tables, tmp_path):
     inc = load_jobs.incremental_load_global(spark, folder, str(tmp_path / "inc"))
     novel = {r.uid for r in dedup_jobs.novel_messages(spark, folder).collect()}
     assert {r.uid for r in inc.collect() if r.status != "kept"} == novel
+    rejects = spark.read.parquet(str(tmp_path / "inc" / "arrival_rejects-*"))
+    assert rejects.count() == message_jobs.scan_chat_rejects(spark, folder).count()
+
+
+def test_a_finished_load_is_not_repeated(spark, tables, tmp_path):
+    folder, _ = tables
+    root = str(tmp_path / "state")
+    first = sorted(load_jobs.bulk_load_global(spark, folder, root).collect())
+    assert sorted(load_jobs.bulk_load_global(spark, folder, root).collect()) == first
+    later = sorted(load_jobs.incremental_load_global(spark, folder, root).collect())
+    assert sorted(load_jobs.incremental_load_global(spark, folder, root).collect()) == later
+    assert later != first
+
+
+def test_a_stopped_load_builds_on_the_loads_since(spark, tmp_path):
+    from chaffsieve.sources.store import SnapshotStore, upsert
+
+    base = spark.createDataFrame([("a", "old", 1, None)], "uid string, raw string, version long, updated_at timestamp_ntz")
+    store = SnapshotStore(spark, str(tmp_path / "store"), base=base)
+
+    def load(name, uid):
+        number = store.begin_load(name)
+        return store.commit_as(number, upsert(
+            store.before(number), spark.createDataFrame([(uid, name)], "uid string, raw string")))
+
+    store.begin_load("first")  # stops here
+    load("second", "b")
+    assert store.finished_load("first") is None
+    load("first", "c")
+    assert {r.uid for r in store.current().collect()} == {"a", "b", "c"}
+    assert {r.uid for r in store.finished_load("second").collect()} == {"a", "b"}
 
 
 def test_features(spark, tables):
