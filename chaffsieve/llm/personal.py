@@ -1,10 +1,11 @@
 """Finding personal data by formats, and by the contexts in which such data stands.
 
 Addresses, card and phone numbers with a fixed format are the seeds. The words beside them
-become patterns. Patterns and the identifiers they surround form a graph on which scores
-spread: a pattern is as good as the share of known personal data among its identifiers, an
-identifier as good as its best pattern. Identifiers of no known format that stand in the
-context of a trusted pattern are found in this way.
+become patterns, which are judged by everything that stands in them: a pattern is trusted
+when nearly all of it is known personal data. Any other word in the context of a trusted
+pattern is then found, whatever it looks like. Found identifiers that stand mostly in such
+contexts are known from then on and open further patterns, until no new one is trusted. A
+pattern is judged only before it is trusted, so nothing it has found itself speaks for it.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ FORMATS = {
 }
 MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: An identifier of any format: a run of these characters with at least six digits.
-IDENTIFIER = r"(?<![A-Za-z0-9_@.%+-])(?:[A-Za-z_@.%+-]*+[0-9]){6,}+[A-Za-z]*+"
-ROUNDS, TRUSTED, LEAST_SEEDS = 3, 0.95, 3
+#: Known personal data is masked: each character gets a private one, so places and differences stay.
+PLAIN = "".join(map(chr, range(0x20, 0x7F)))
+PRIVATE = "".join(chr(0xE000 + ord(c)) for c in PLAIN)
+MASK = f"{PRIVATE[0]}-{PRIVATE[-1]}"
+#: Masked personal data, or a word without the punctuation around it.
+WORD = rf"[{MASK}]++|[\p{{L}}\p{{M}}\p{{N}}_](?:[^\x20\x09-\x0D{MASK}]*[\p{{L}}\p{{M}}\p{{N}}_])?"
+TRUSTED, LEAST_KNOWN = 0.95, 3
 
 
 def _digits(value: Column) -> Column:
@@ -81,37 +86,96 @@ def formatted_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
-def _identifiers(text: Column, known: Column) -> Column:
-    """Array of (start, end, value, seed, patterns) of identifiers; seeds lie inside a span of ``known``."""
-    def word(pattern: str, part: Column) -> Column:
-        return F.regexp_replace(F.lower(F.regexp_extract(part, pattern, 1)), "[0-9]", "0")
+def _masked(text: Column, known: Column) -> Column:
+    def hide(done: Column, k: Column) -> Column:
+        return F.overlay(done, F.translate(k["value"], PLAIN, PRIVATE), k["start"] + 1)
 
-    return F.transform(located(text, IDENTIFIER), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])).alias("seed"),
-        F.filter(F.array(
-            F.concat(F.lit("after "), word(r"([^\x20\x09-\x0D]{1,30})[\x20\x09-\x0D]*$", F.right(s["before"], F.lit(40)))),
-            F.concat(F.lit("before "), word(r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]{1,30})", F.left(s["after"], F.lit(40))))),
-            lambda p: ~p.isin("after ", "before ")).alias("patterns")))
+    return F.aggregate(known, text, hide)
 
 
-def trusted_patterns(identifiers: DataFrame, rounds: int = ROUNDS, trusted: float = TRUSTED,
-                     least_seeds: int = LEAST_SEEDS) -> DataFrame:
-    """(pattern): contexts of which at least the share ``trusted`` of identifiers is personal data.
+def _split(marked: DataFrame) -> DataFrame:
+    """``marked`` with ``words`` and ``gaps``, the texts before, between and after the words."""
+    return with_column_once(with_column_once(marked, "words", F.regexp_extract_all("masked", F.lit(WORD), F.lit(0))),
+                            "gaps", F.split("masked", WORD, -1))
 
-    ``identifiers`` has (value, seed, pattern) rows. A pattern needs ``least_seeds`` different
-    seeds around it, so that chance neighbours of a single one teach nothing.
+
+def _start(at: Column) -> Column:
+    """Where word number ``at`` begins, in code points."""
+    return (F.char_length(F.array_join(F.slice("words", 1, at), ""))
+            + F.char_length(F.array_join(F.slice("gaps", 1, at + 1), "")))
+
+
+def _in_context(marked: DataFrame) -> DataFrame:
+    """(row, at, value, seed, pattern): every word and seed once for each neighbouring word.
+
+    A pattern is the neighbour with the punctuation that touches it, in lower case and with all digits
+    alike. Personal data is no context.
+    """
+    def pattern(side: str, neighbour: Column, *parts: Column) -> Column:
+        whole = F.regexp_replace(F.lower(F.concat(F.lit(f"{side} "), *parts)), "[0-9]", "0")
+        return F.when(neighbour.isNotNull() & ~neighbour.rlike(f"^[{MASK}]"), whole)
+
+    def word(value: Column, at: Column) -> Column:
+        def touching(gap: Column, end: str) -> Column:
+            return F.when(gap == " ", "").otherwise(F.regexp_extract(gap, end, 0))
+
+
+        last, following = F.when(at > 0, F.get("words", at - 1)), F.get("words", at + 1)
+        return F.struct(
+            at.alias("at"), value.alias("value"), value.rlike(f"^[{MASK}]").alias("seed"),
+            F.array_compact(F.array(
+                pattern("after", last, F.right(last, F.lit(30)), touching(F.left(F.get("gaps", at), F.lit(10)), r"^[^\x20\x09-\x0D]*")),
+                pattern("before", following, touching(F.right(F.get("gaps", at + 1), F.lit(10)), r"[^\x20\x09-\x0D]*$"), F.left(following, F.lit(30))))).alias("patterns"))
+
+    return (_split(marked).select("row", F.explode(F.transform("words", word)).alias("w"))
+            .select("row", "w.at", "w.value", "w.seed", F.explode("w.patterns").alias("pattern")))
+
+
+def _mostly_known(words: DataFrame, sure: DataFrame) -> DataFrame:
+    """(pattern): those with ``LEAST_KNOWN`` different known identifiers and little else.
+
+    The share ``TRUSTED`` must hold for the different words in the context and for all their
+    occurrences, so that neither one frequent identifier nor one frequent word decides.
+    """
+    counts = words.groupBy("pattern", "value", "seed").agg(F.count("*").alias("n")).join(
+        sure.select("value", F.lit(True).alias("sure")), "value", "left")
+    known = (F.col("seed") | F.coalesce("sure", F.lit(False))).cast("int")
+    return counts.groupBy("pattern").agg(
+        F.sum(known).alias("known"), F.avg(known).alias("different"), (F.sum(known * F.col("n")) / F.sum("n")).alias("all"),
+    ).filter((F.col("known") >= LEAST_KNOWN) & (F.least("different", "all") >= TRUSTED)).select("pattern")
+
+
+def found_by_context(marked: DataFrame) -> DataFrame:
+    """(row, at): the words in trusted contexts that have no known format, by their number in the text.
+
+    ``marked`` is a stored table of row, masked and known.
     """
-    edges = stored(identifiers.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "personal-graph")
-    scores = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    for _ in range(rounds):
-        patterns = stored(
-            edges.join(scores, "value").groupBy("pattern").agg(
-                F.avg("score").alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-            .filter(F.col("seeds") >= least_seeds), "personal-patterns")
-        scores = edges.join(patterns, "pattern", "left").groupBy("value").agg(
-            F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score"))
-    return patterns.filter(F.col("trust") >= trusted).select("pattern")
+    spark = marked.sparkSession
+    sure = spark.createDataFrame([], "value string")
+    found = spark.createDataFrame([], "row long, at int, value string")
+    trusted = spark.createDataFrame([], "pattern string")
+    near = marked.filter(F.size("known") > 0)
+    while True:
+        # All known identifiers are in these rows, other words also elsewhere: what has too many here is out.
+        around = _in_context(near)
+        hopeful = stored(_mostly_known(around, sure).join(trusted, "pattern", "left_anti"), "personal-hopeful")
+        if hopeful.isEmpty():
+            return found.select("row", "at").distinct()
+        inside = stored(_in_context(marked).join(hopeful, "pattern"), "personal-contexts")
+        new = stored(_mostly_known(inside, sure), "personal-patterns")
+        if new.isEmpty():
+            return found.select("row", "at").distinct()
+        trusted = trusted.unionByName(new)
+        found = stored(found.unionByName(inside.filter("not seed").join(new, "pattern").select("row", "at", "value"))
+                       .distinct(), "personal-found")
+        everywhere = stored(_split(marked).select("row", F.explode("words").alias("value"))
+                            .join(found.select("value").distinct(), "value").groupBy("row", "value")
+                            .agg(F.count("*").alias("n")), "personal-places")
+        sure = stored(everywhere.groupBy("value").agg(F.sum("n").alias("n"))
+                      .join(found.groupBy("value").agg(F.count("*").alias("trusted")), "value")
+                      .filter(F.col("trusted") * 2 >= F.col("n")).select("value"), "personal-sure")
+        rows = everywhere.join(sure, "value").select("row").union(marked.filter(F.size("known") > 0).select("row"))
+        near = marked.join(rows.distinct(), "row")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -124,12 +188,14 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c not in (text, "known", "spans")]
     whole = docs.select(F.struct(*kept).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     known = with_column_once(whole, "known", formatted_spans(F.col("text")))
-    marked = stored(with_column_once(known, "ids", _identifiers(F.col("text"), F.col("known"))).select(
-        "doc", "known", "ids", F.monotonically_increasing_id().alias("row")), "personal-spans")
-    ids = marked.select("row", F.explode("ids").alias("i")).select("row", "i.*").withColumn("pattern", F.explode("patterns"))
-    found = (ids.filter("not seed").join(trusted_patterns(ids.select("value", "seed", "pattern")), "pattern")
-             .groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct(
-                 "start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("id").alias("kind"), "value")).alias("more")))
+    marked = stored(known.select("doc", "known", _masked(F.col("text"), F.col("known")).alias("masked"),
+                                 F.monotonically_increasing_id().alias("row")), "personal-spans")
+    places = found_by_context(marked.select("row", "masked", "known")).groupBy("row").agg(F.collect_list("at").alias("places"))
+    found = _split(marked.select("row", "masked").join(places, "row")).select(F.col("row").alias("of"), F.transform(
+        "places", lambda at: F.struct(
+            _start(at).alias("start"), F.lit(len(KINDS)).alias("rank"),
+            (_start(at) + F.char_length(F.get("words", at))).alias("end"), F.lit("id").alias("kind"),
+            F.get("words", at).alias("value"))).alias("more"))
     return marked.join(found, F.col("row") == F.col("of"), "left").select(
         "doc.*", "known", F.when(F.col("more").isNull(), F.col("known"))
         .otherwise(F.array_sort(F.concat("known", "more"))).alias("spans"))

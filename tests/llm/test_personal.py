@@ -62,3 +62,15 @@ def test_context_finds_an_unknown_format(spark):
 
 def test_empty_table(spark):
     assert personal.find_personal_data(spark.createDataFrame([], "doc_id long, text string, known int")).count() == 0
+
+
+def found_values(spark, texts):
+    found = personal.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {(r.doc_id, r.s.value) for r in found.selectExpr("doc_id", "explode(spans) s").filter("s.kind = 'id'").collect()}
+
+
+def test_words_around_whole_seeds_find_any_token(spark):
+    texts = [f"mailbox: p{chr(97 + i)}@mail.example thanks" for i in range(26)]
+    texts += [f"hotline +1 (0{i}) 555-77{i} anytime" for i in range(10, 36)]
+    texts += ["we saw mailbox: (jdoe), there", "a hotline extension-12 was open", "the mailbox was open", None]
+    assert found_values(spark, texts) == {(52, "jdoe"), (53, "extension-12")}
