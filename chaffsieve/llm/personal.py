@@ -170,7 +170,7 @@ def found_by_context(marked: DataFrame) -> DataFrame:
                        .distinct(), "personal-found")
         everywhere = stored(_split(marked).select("row", F.explode("words").alias("value"))
                             .join(found.select("value").distinct(), "value").groupBy("row", "value")
-                            .agg(F.count("*").alias("n")), "personal-places")
+                            .agg(F.count("*").alias("n")), "personal-occurrences")
         sure = stored(everywhere.groupBy("value").agg(F.sum("n").alias("n"))
                       .join(found.groupBy("value").agg(F.count("*").alias("trusted")), "value")
                       .filter(F.col("trusted") * 2 >= F.col("n")).select("value"), "personal-sure")
@@ -190,7 +190,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     known = with_column_once(whole, "known", formatted_spans(F.col("text")))
     marked = stored(known.select("doc", "known", _masked(F.col("text"), F.col("known")).alias("masked"),
                                  F.monotonically_increasing_id().alias("row")), "personal-spans")
-    places = found_by_context(marked.select("row", "masked", "known")).groupBy("row").agg(F.collect_list("at").alias("places"))
+    # stored, so that a few places do not shuffle all texts
+    places = stored(found_by_context(marked.select("row", "masked", "known")).groupBy("row")
+                    .agg(F.collect_list("at").alias("places")), "personal-places")
     found = _split(marked.select("row", "masked").join(places, "row")).select(F.col("row").alias("of"), F.transform(
         "places", lambda at: F.struct(
             _start(at).alias("start"), F.lit(len(KINDS)).alias("rank"),

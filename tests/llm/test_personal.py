@@ -74,3 +74,18 @@ def test_words_around_whole_seeds_find_any_token(spark):
     texts += [f"hotline +1 (0{i}) 555-77{i} anytime" for i in range(10, 36)]
     texts += ["we saw mailbox: (jdoe), there", "a hotline extension-12 was open", "the mailbox was open", None]
     assert found_values(spark, texts) == {(52, "jdoe"), (53, "extension-12")}
+
+
+def test_found_identifiers_open_new_contexts(spark):
+    names = ["jdoe", "asmith", "bwayne"]
+    texts = [f"mailbox: p{i}@mail.example thanks" for i in range(80)] + [f"see mailbox: {n} there" for n in names]
+    texts += [f"nickname {n} x{i}" for i, n in enumerate(names * 7)]
+    # too few occurrences in trusted contexts: the names above are ordinary words there
+    assert found_values(spark, texts) == {(80 + i, n) for i, n in enumerate(names)}
+    texts = texts[:83] + [f"nickname {n} x{i}" for i, n in enumerate(names)]
+    assert found_values(spark, texts) == {(80 + i, n) for i, n in enumerate(names * 2)}
+
+
+def test_contexts_with_many_other_numbers_are_not_trusted(spark):
+    texts = [f"number p{i}123456@mail.example x{i}" for i in range(70)] + [f"number 77{i}4455 y{i}" for i in range(30)]
+    assert found_values(spark, texts) == set()
