@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from chaffsieve.llm.chargrams import folded_pieces, grams
-from chaffsieve.session import ship_package
+from chaffsieve.session import ship_package, with_column_once
 
 ORDERS = (3, 4)
 BITS = 13
@@ -156,9 +156,24 @@ def language(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, unchanged, with all their columns."""
-    row = docs.select(F.struct("*").alias("row"), "text")
-    return row.filter(language(F.col("text"), model)["lang"] != UNDETERMINED).select("row.*")
+    """The rows of ``docs`` whose text has letters, with the predicted language where ``lang`` is null.
+
+    A model that has learnt no language rejects no text with letters and leaves ``lang`` null.
+    """
+    @pandas_udf("string")
+    def predict(texts: pd.Series) -> pd.Series:
+        def name(text: str | None) -> str | None:
+            if not model.languages:
+                return None if frequencies(text) is None else UNDETERMINED
+            found = model.predict(text)[0]
+            return None if found == UNDETERMINED else found
+
+        return pd.Series([name(t) for t in texts], dtype=object)
+
+    found = with_column_once(docs.select(F.struct("*").alias("row"), "text"), "found", predict(F.col("text")))
+    known = F.coalesce("row.lang", F.nullif("found", F.lit(UNDETERMINED)))
+    return found.filter("found is not null").select(
+        *[known.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def identified_documents(spark, tables_dir: str) -> DataFrame:

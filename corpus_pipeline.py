@@ -14,7 +14,7 @@ from chaffsieve.session import ship_package, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language; the languages are learnt from ``lang``."""
+    """Drop documents without letters and fill in missing languages, which are learnt from ``lang``."""
     ship_package(spark)
     sample = language.language_sample(docs).toPandas()
     return language.keep_identified(docs, language.fit_languages(sample["text"].tolist(), sample["lang"].tolist()))

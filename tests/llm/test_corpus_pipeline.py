@@ -34,3 +34,17 @@ def test_pipeline_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_stay_when_no_language_can_be_learnt(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words here", None, "s", 1), (2, "12 34", None, "s", 1), (3, None, None, "s", 1)], SCHEMA)
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert [(r.doc_id, r.lang) for r in kept.collect()] == [(1, None)]
+
+
+def test_missing_languages_are_predicted(spark, tmp_path):
+    rows = [(i, f"the thing with this {w}", "en", "s", 1) for i, w in enumerate(("other", "weather", "north"))]
+    rows += [(10 + i, f"это слово и другое {w}", "ru", "s", 1) for i, w in enumerate(("дело", "письмо", "утро"))]
+    rows += [(20, "the weather with this thing", None, "s", 1), (21, "другое слово и письмо", None, "s", 1), (22, "the other", "ru", "s", 1)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert {r.doc_id: r.lang for r in kept.collect() if r.doc_id >= 20} == {20: "en", 21: "ru", 22: "ru"}
