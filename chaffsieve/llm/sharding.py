@@ -131,6 +131,6 @@ def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.01, group_slac
 def sharded_documents(spark, tables_dir: str) -> DataFrame:
     """Shard, slot, bytes and CRC-32 of the text for every row of ``documents``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return shard(docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    return shard(docs).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -97,6 +97,12 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert set(sizes) <= set(range(4))
 
 
+def test_sharded_documents_move_their_texts(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = sharding.sharded_documents(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("crc32(") < plan.index("Window ")  # the root comes first
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, " ".join("w" * rng.randrange(1, 40)), "en", "abcdef"[min(5, i % 11)], 0) for i in range(3_000)]
