@@ -58,7 +58,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._chaffsieve_folder = os.path.dirname(path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` returned and that no later step reads."""
+    for table in tables:
+        fs, folder = _fs(table.sparkSession, table._chaffsieve_folder)
+        fs.delete(folder, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
