@@ -10,12 +10,12 @@ from chaffsieve.llm import similar
 SCHEMA = "doc_id long, text string, component string"
 
 
-def brute_force(rows):
+def brute_force(rows, shingle=5):
     """(doc_id, n_shingles, component_id) by comparing every pair."""
     sets = []
     for _, text, _ in rows:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
-        run = min(5, len(words))
+        run = min(shingle, len(words))
         sets.append({tuple(words[i:i + run]) for i in range(len(words) - run + 1)} if words else set())
     leader = list(range(len(rows)))
 
