@@ -170,6 +170,7 @@ def linked_sets(members: DataFrame, likely: DataFrame) -> DataFrame:
     sizes = likely.select("node", "n")
     members = members.join(sizes, "node")
     pivots, turn = 1, 0
+    compared_before = None
     while True:
         named = members.join(names, "node")
         part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(pivots))
@@ -191,6 +192,10 @@ def linked_sets(members: DataFrame, likely: DataFrame) -> DataFrame:
             partner = (compared.filter(F.size("partners") > 0).groupBy("node")
                        .agg(F.min(F.array_min("partners"))["node"].alias("other")))
         pairs = partner.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        if compared_before is not None:
+            pairs = pairs.join(compared_before, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "minhash-pairs")
+        compared_before = pairs if compared_before is None else compared_before.unionByName(pairs)
         links = similar_pairs(pairs, likely)
         for end in ("a", "b"):
             links = links.join(names, F.col(end) == F.col("node")).drop(end, "node").withColumnRenamed("component", end)
