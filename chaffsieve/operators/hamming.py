@@ -273,6 +273,17 @@ def _side(df, fp, block_cols, payload, keys, suffix, plan):
     )
 
 
+def band_rows(fps: DataFrame, plan: BandPlan, probes: bool = False) -> DataFrame:
+    """(fingerprint, band, key) rows of each ``fingerprint``; with ``probes`` also the flipped keys.
+
+    Any two fingerprints within the plan's distance share a key between the plain rows of one
+    and the probe rows of the other.
+    """
+    keys = _probe_keys if probes else _exact_keys
+    side = _side(fps, "fingerprint", (), (), lambda c: keys(c, plan.bands), "_k", plan)
+    return side.select(F.col("fp_k").alias("fingerprint"), "band", "key")
+
+
 def _join_keys(left, right, block_cols):
     cond = (left["band"] == right["band"]) & (left["key"] == right["key"])
     for c in block_cols:

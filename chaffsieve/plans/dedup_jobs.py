@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.admission import admit_with_self_dedup as admit_self
 from ..operators.admission import closest_matches, novel
-from ..operators.dedup import keep_first
+from ..operators.dedup import first_kept_neighbours, keep_first
 from ..operators.hamming import near_pairs
 from ..session import cut_lineage, work_dir
 from ..sources.lines import latest_grouped_lines, read_grouped_lines, write_grouped_lines
@@ -62,6 +62,31 @@ def dedup_summary_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_copy_report(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
+    """Texts that spread as near-copies: copies, chat groups and senders of each kept message.
+
+    Every message that keep-first deduplication drops counts as a copy of the first kept
+    message within ``max_distance`` bits. Kept messages without copies are left out.
+    """
+    corpus = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select(
+            "line_id", "uid", "body", "group_no", "name", "fingerprint"
+        )
+    )
+    kept = cut_lineage(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint"))
+    owners = first_kept_neighbours(corpus, kept, "line_id", max_distance=max_distance)
+    is_copy = F.col("line_id") != F.col("owner")
+    spreads = corpus.join(owners, "fingerprint").groupBy("owner").agg(
+        F.count(F.when(is_copy, 1)).alias("copies"),
+        F.countDistinct("group_no").alias("groups"),
+        F.countDistinct("name").alias("senders"),
+        F.max(F.when(is_copy, F.col("line_id"))).alias("last_line_id"),
+    ).where("copies > 0")
+    return corpus.join(spreads, F.col("line_id") == F.col("owner")).select(
+        "line_id", "uid", "body", "copies", "groups", "senders", "last_line_id"
+    )
+
+
 def write_id_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write kept ids as UTF-8 text, one folder per chat group, and read them back.
 

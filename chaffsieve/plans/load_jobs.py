@@ -14,9 +14,11 @@ stopped load leaves the previous state current. A version holds:
 and the store snapshots live beside the versions in ``<state root>/store``. Arrivals that
 are not messages are in ``<state root>/arrival_rejects-<snapshot number>``.
 
-A load has a name, by default made of its kind and its folder of tables. Running a load
-again that has finished returns the snapshot it wrote and changes nothing, so each record
-is admitted once. Name the load when a folder holds new records under an old path.
+A load has a name, by default made of its kind, its folder of tables and a mark of the files
+that it reads. Running a load again that has finished returns the snapshot it wrote and
+changes nothing. When records have been added to the folder since, it is a new load, and it
+takes only arrivals that no finished load from that folder has taken (their ids are in
+``taken``), so each record is admitted once.
 
 Later loads read the fingerprints and the word settings back instead of recomputing or
 retraining anything, so their words and fingerprints agree with the corpus's.
@@ -29,10 +31,20 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.admission import novel
-from ..operators.dedup import keep_first
+from ..operators.dedup import first_kept_neighbours, keep_first
+from ..operators.fingerprint_index import FingerprintIndex, build_index, open_index
+from ..functions.simhash import fingerprint
 from ..operators.screening import screen_corpus
-from ..session import attempt_path, cut_lineage, next_number, numbered_children, path_exists, work_dir
+from ..session import (
+    attempt_path,
+    content_mark,
+    cut_lineage,
+    next_number,
+    numbered_children,
+    path_exists,
+    read_table,
+    work_dir,
+)
 from ..sources import messages as msg
 from ..sources.store import SnapshotStore, latest_per_key, store_get as get_docs, upsert
 from .corpus import ChatTables, TextSettings, WordChain, corpus_of, export_messages, screened_newcomers
@@ -125,18 +137,50 @@ def latest_state(spark: SparkSession, state_root: str, needs: str | None = None)
     return None
 
 
-def fresh_arrivals(arrivals: DataFrame, chain: WordChain, root: str, number: int) -> DataFrame:
-    """Screened arrivals (arrival_id, uid, raw, words, fingerprint), segmented once.
+def load_name(spark: SparkSession, kind: str, tables_dir: str, table: str) -> str:
+    """The name of loading ``table`` with the files it has now."""
+    return f"{kind} {tables_dir} {content_mark(read_table(spark, tables_dir, table))}"
 
-    Arrivals that are not messages are written to ``arrival_rejects-<number>`` under ``root``.
+
+def fresh_arrivals(t: ChatTables, chain: WordChain, root: str, store: SnapshotStore, number: int) -> DataFrame:
+    """Screened arrivals not loaded before (arrival_id, uid, raw, words, fingerprint), segmented once.
+
+    Arrivals that finished loads have taken from the same folder are left out; the ids of the
+    others are noted for load ``number``. Arrivals that are not messages are written to
+    ``arrival_rejects-<number>`` under ``root``.
     """
+    arrivals, taken = t.table("chat_arrivals"), f"{root}/taken"
+    if path_exists(t.spark, taken):
+        done = t.spark.read.parquet(taken).where(
+            (F.col("folder") == t.tables_dir) & F.col("load").isin(store.committed_numbers()))
+        arrivals = arrivals.join(done.select("arrival_id"), "arrival_id", "left_anti").select(arrivals.columns)
+    arrivals.select(
+        F.lit(t.tables_dir).alias("folder"), F.lit(number).cast("bigint").alias("load"), "arrival_id"
+    ).distinct().write.mode("append").parquet(taken)
     records, rejects = msg.scan_chat_messages(arrivals)
-    rejects.select("arrival_id", "raw", "reason").write.parquet(
-        attempt_path(arrivals.sparkSession, root, "arrival_rejects", number))
+    rejects.select("arrival_id", "raw", "reason").write.parquet(attempt_path(t.spark, root, "arrival_rejects", number))
     return cut_lineage(screened_newcomers(records, chain).select(
         "arrival_id", "uid", "raw", "words", "fingerprint"))
 
 
+def corpus_state(spark: SparkSession, tables_dir: str, root: str) -> tuple[WordChain, FingerprintIndex, str]:
+    """Word chain, comparison set and folder of the newest finished state under ``root``.
+
+    Without a state the corpus of ``chat_export`` becomes one. The comparison set is built once,
+    by the first load that needs it.
+    """
+    version = latest_state(spark, root)
+    if version is None:
+        version = new_state_dir(spark, root)
+        t = ChatTables(spark, tables_dir)
+        save_corpus_state(spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), version)
+        finish_state(spark, version)
+    chain = load_word_chain(spark, version)
+    index = open_index(spark, version) or build_index(
+        spark.read.parquet(f"{version}/fingerprints"), version, chain.settings.max_distance)
+    return chain, index, version
+
+
 def bulk_load_global(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None,
     settings: TextSettings = TextSettings(), load_id: str | None = None,
@@ -149,7 +193,7 @@ def bulk_load_global(
     """
     t = ChatTables(spark, tables_dir)
     root = state_dir or work_dir(spark, "bulk-load")
-    load_id = load_id or f"bulk {tables_dir}"
+    load_id = load_id or load_name(spark, "bulk", tables_dir, "chat_export")
     store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
     if (done := store.finished_load(load_id)) is not None:
         return done
@@ -175,30 +219,37 @@ def incremental_load_global(
     not join the comparison set. Per uid the highest admitted arrival_id wins. A finished
     load is not repeated.
     """
+    return _incremental_load(spark, tables_dir, state_dir, load_id, grows=False)
+
+
+def incremental_load_growing(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Later load whose admitted messages join the comparison set.
+
+    As ``incremental_load_global``, but arrivals are taken in arrival_id order and each admitted
+    one counts for the rest of this load and for all later growing loads on the same state. So
+    of several copies of a new text only the first is admitted, now or later.
+    """
+    return _incremental_load(spark, tables_dir, state_dir, load_id, grows=True)
+
+
+def _incremental_load(spark, tables_dir, state_dir, load_id, grows: bool) -> DataFrame:
     t = ChatTables(spark, tables_dir)
     root = state_dir or work_dir(spark, "corpus-state")
-    load_id = load_id or f"arrivals {tables_dir}"
+    load_id = load_id or load_name(spark, "growing arrivals" if grows else "arrivals", tables_dir, "chat_arrivals")
     store = SnapshotStore(spark, f"{root}/store", base=t.table("message_store"))
     if (done := store.finished_load(load_id)) is not None:
         return done
     number = store.begin_load(load_id)
-    version = latest_state(spark, root)
-    if version is None:
-        version = new_state_dir(spark, root)
-        save_corpus_state(
-            spark, t.table("chat_export"), t.table("lexicon"), t.table("stop_words"), version
-        )
-        finish_state(spark, version)
-    chain = load_word_chain(spark, version)
-    corpus = spark.read.parquet(f"{version}/fingerprints")
-    fresh = fresh_arrivals(t.table("chat_arrivals"), chain, root, number)
-    admitted = novel(
-        fresh.select("arrival_id", "uid", "raw", "fingerprint"),
-        corpus.select("fingerprint"),
-        "fingerprint",
-        (),
-        chain.settings.max_distance,
-    )
+    chain, index, _ = corpus_state(spark, tables_dir, root)
+    fresh = fresh_arrivals(t, chain, root, store, number).drop("words")
+    admitted = index.novel(fresh, store.committed_numbers() if grows else None)
+    if grows:
+        admitted = cut_lineage(admitted)
+        admitted = cut_lineage(keep_first(admitted, "arrival_id", max_distance=chain.settings.max_distance))
+        # the entries count once this load's snapshot is committed
+        index.add(admitted, number)
     winners = latest_per_key(admitted, "uid", "arrival_id", "raw")
     return store.commit_as(number, upsert(store.before(number), winners))
 
@@ -220,21 +271,49 @@ def store_get(spark: SparkSession, tables_dir: str) -> DataFrame:
     return get_docs(t.table("id_requests"), t.table("message_store"))
 
 
-def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store read back as a screened corpus of (uid, body, words)."""
-    t = ChatTables(spark, tables_dir)
-    docs = t.table("message_store").select("uid", "raw")
+def stored_corpus(documents: DataFrame, chain: WordChain) -> DataFrame:
+    """Stored documents (uid, raw) as a screened corpus of (uid, body, words)."""
     # the document id is the store key, so only the body decides here
-    bodies = msg.classify_messages(docs.withColumnRenamed("uid", "key")).where(
+    bodies = msg.classify_messages(documents.select(F.col("uid").alias("key"), "raw")).where(
         F.col("reason").isNull() | (F.col("reason") == "no_uid") & F.col("body").isNotNull()
     ).select(F.col("key").alias("uid"), "body")
-    chain = t.chain()
     s = chain.settings
     return screen_corpus(chain.add_words(bodies, "body"), s.marker, s.min_words).select(
         "uid", "body", "words"
     )
 
 
+def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store read back as a screened corpus of (uid, body, words)."""
+    t = ChatTables(spark, tables_dir)
+    return stored_corpus(t.table("message_store"), t.chain())
+
+
+def compact_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Remove stored messages that are near-copies of another stored one, whichever loads let them in.
+
+    Documents are taken in uid order, and one is removed if a kept one is within the distance of
+    the text settings. Documents that ``store_scan`` leaves out stay. The rest is written as a new
+    snapshot of the store at ``store_dir``, which starts as ``message_store``. Returns for every
+    document of the old snapshot whether it was kept or removed, and for a removed one the
+    first kept document that it copies.
+    """
+    t = ChatTables(spark, tables_dir)
+    chain = t.chain()
+    store = SnapshotStore(
+        spark, store_dir or f"{work_dir(spark, 'store')}/store", base=t.table("message_store")
+    )
+    old, distance = store.current(), chain.settings.max_distance
+    compared = cut_lineage(stored_corpus(old, chain).select("uid", fingerprint(F.col("words")).alias("fingerprint")))
+    kept = cut_lineage(keep_first(compared, "uid", max_distance=distance))
+    owners = first_kept_neighbours(compared, kept, "uid", max_distance=distance)
+    removed = cut_lineage(compared.join(owners, "fingerprint").where("uid != owner").select("uid", F.col("owner").alias("duplicate_of")))
+    store.commit(old.join(removed, "uid", "left_anti").withColumn("status", F.lit("kept")))
+    return old.select("uid").join(removed, "uid", "left").select(
+        "uid", F.when(F.col("duplicate_of").isNull(), "kept").otherwise("removed").alias("status"), "duplicate_of"
+    )
+
+
 def lookup_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first raw export line (lowest line_id) of every requested message id."""
     t = ChatTables(spark, tables_dir)

@@ -180,6 +180,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def content_mark(table: DataFrame) -> str:
+    """A mark of the files that ``table`` reads now; it changes when files are added or rewritten.
+
+    ``table`` has to be a plain read of files.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    total = table.select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)")).alias("s"))
+    return str(total.first().s)
+
+
 _SHIPPED_FLAG = "spark.chaffsieve.shippedPackage"
 
 

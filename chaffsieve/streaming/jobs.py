@@ -20,15 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.admission import novel
 from ..plans.corpus import newcomers_of
-from ..plans.load_jobs import (
-    finish_state,
-    latest_state,
-    load_word_chain,
-    new_state_dir,
-    save_corpus_state,
-)
+from ..plans.load_jobs import corpus_state
 from ..session import (
     attempt_path,
     committed,
@@ -50,6 +43,7 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str, files_per_batch:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")  # a file added later counts, however old it is
         # a pattern may match a file, a plain path must be a folder
         .parquet(f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
     )
@@ -205,26 +199,15 @@ def stream_admission(
     """
     out = out_dir or work_dir(spark, "stream-admission")
     root = state_dir or f"{out}/corpus-state"
-    version = latest_state(spark, root)
-    if version is None:
-        version = new_state_dir(spark, root)
-        save_corpus_state(
-            spark, read_table(spark, tables_dir, "chat_export"),
-            read_table(spark, tables_dir, "lexicon"),
-            read_table(spark, tables_dir, "stop_words"), version,
-        )
-        finish_state(spark, version)
-    chain = load_word_chain(spark, version)
-    corpus = spark.read.parquet(f"{version}/fingerprints").select("fingerprint")
+    chain, index, _ = corpus_state(spark, tables_dir, root)
     store = _stream_store(spark, read_table(spark, tables_dir, "message_store"), f"{out}/store")
-    distance = chain.settings.max_distance
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _, rejects = msg.split_messages(batch, ["arrival_id"])
         _write_batch(rejects, f"{out}/rejects", batch_id)
         fresh = newcomers_of(batch, chain).select("arrival_id", "uid", "raw", "fingerprint")
-        admitted = novel(fresh, corpus, "fingerprint", (), distance)
+        admitted = index.novel(fresh)
         done = spark.read.parquet(_write_batch(admitted, f"{out}/admitted", batch_id))
         old = store.before(batch_id + 1)
         records = done.select("uid", "raw", F.col("arrival_id").alias("order"))

@@ -1,0 +1,110 @@
+"""Loads that follow each other on one state, the store's clean-up, and who spreads near-copies."""
+
+import collections
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+import model
+from chaffsieve.operators.fingerprint_index import build_index, open_index
+from chaffsieve.plans import dedup_jobs, load_jobs
+from chaffsieve.sources.store import SnapshotStore
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request):
+    from conftest import data_dir
+
+    folder = f"{data_dir()}/{request.param}"
+    return folder, model.Tables(folder)
+
+
+def with_arrivals(folder, target, arrivals):
+    """A folder of tables that has ``arrivals`` and otherwise the tables of ``folder``."""
+    os.makedirs(target, exist_ok=True)
+    for name in ("chat_export", "message_store", "lexicon", "stop_words"):
+        os.symlink(f"{folder}/{name}.parquet", f"{target}/{name}.parquet")
+    arrivals.coalesce(1).write.parquet(f"{target}/chat_arrivals.parquet")
+    return str(target)
+
+
+def changed(snapshot):
+    return {r.uid for r in snapshot.collect() if r.status != "kept"}
+
+
+def test_admitted_messages_join_the_comparison_set(spark, tables, tmp_path):
+    folder, t = tables
+    root = str(tmp_path / "state")
+    corpus = set(t.fps.values())
+    novel = [(k, fp, k) for k, fp in t.new_fps.items() if all(model.hamming(fp, c) > 7 for c in corpus)]
+    admitted = set(model.keep_first(novel))
+    assert changed(load_jobs.incremental_load_growing(spark, folder, root)) == {t.newcomers[k]["uid"] for k in admitted}
+    # the same messages under new ids
+    again = spark.read.parquet(f"{folder}/chat_arrivals.parquet").withColumn("arrival_id", F.col("arrival_id") + 10 ** 9)
+    again = again.withColumn("raw", F.regexp_replace("raw", r'"uid"(\s*):(\s*)"', '"uid"$1:$2"again-'))
+    later = with_arrivals(folder, tmp_path / "later", again)
+    assert changed(load_jobs.incremental_load_growing(spark, later, root)) == set()
+
+
+def test_arrivals_added_to_a_folder_are_loaded_once(spark, tables, tmp_path):
+    folder, t = tables
+    root = str(tmp_path / "state")
+    arrivals = spark.read.parquet(f"{folder}/chat_arrivals.parquet")
+    early = F.col("arrival_id") % 3 != 0
+    growing = with_arrivals(folder, tmp_path / "tables", arrivals.where(early))
+    corpus = set(t.fps.values())
+    novel = {k for k, fp in t.new_fps.items() if all(model.hamming(fp, c) > 7 for c in corpus)}
+    assert changed(load_jobs.incremental_load_global(spark, growing, root)) == {t.newcomers[k]["uid"] for k in novel if k % 3}
+    arrivals.where(~early).coalesce(1).write.mode("append").parquet(f"{growing}/chat_arrivals.parquet")
+    second = load_jobs.incremental_load_global(spark, growing, root)
+    assert changed(second) == {t.newcomers[k]["uid"] for k in novel if k % 3 == 0}
+    assert sorted(load_jobs.incremental_load_global(spark, growing, root).collect()) == sorted(second.collect())
+
+
+def test_entries_of_unfinished_loads_do_not_count(spark, tmp_path):
+    def frame(*values):
+        return spark.createDataFrame([(v,) for v in values], "fingerprint long")
+
+    build_index(frame(0, -1, -1, 1 << 40), str(tmp_path))
+    index = open_index(spark, str(tmp_path))
+    index.add(frame(0xFF00), 3)
+    newcomers = frame(0x7F, 0xFF, -(1 << 62), 0xFF01, 0xFF01)
+    assert sorted(r.fingerprint for r in index.novel(newcomers, [2]).collect()) == [0xFF, 0xFF01, 0xFF01]
+    assert sorted(r.fingerprint for r in index.novel(newcomers, [2, 3]).collect()) == [0xFF]
+
+
+def test_compacted_store(spark, tables, tmp_path):
+    folder, t = tables
+    root = str(tmp_path / "store")
+    documents = {r.uid: model.simhash(r.words) for r in load_jobs.store_scan(spark, folder).collect()}
+    kept = []
+    copies = {}
+    for uid in sorted(documents, key=lambda u: u.encode()):
+        near = [k for k in kept if model.hamming(documents[uid], documents[k]) <= 7]
+        if near:
+            copies[uid] = None
+        else:
+            kept.append(uid)
+    for uid in copies:
+        copies[uid] = min((k for k in kept if model.hamming(documents[uid], documents[k]) <= 7), key=lambda u: u.encode())
+    got = load_jobs.compact_store(spark, folder, root).collect()
+    assert {r.uid: (r.status, r.duplicate_of) for r in got} == {
+        d["uid"]: ("removed", copies[d["uid"]]) if d["uid"] in copies else ("kept", None) for d in t.store}
+    left = {r.uid: (r.raw, r.version, r.updated_at) for r in SnapshotStore(spark, root).current().collect()}
+    assert left == {d["uid"]: (d["raw"], d["version"], d["updated_at"]) for d in t.store if d["uid"] not in copies}
+    assert {r.status for r in load_jobs.compact_store(spark, folder, root).collect()} == {"kept"}
+
+
+def test_near_copies_count_for_their_first_kept_message(spark, tables):
+    folder, t = tables
+    kept = sorted(model.keep_first([(k, fp, k) for k, fp in t.fps.items()]))
+    copies = collections.defaultdict(list)
+    for k in set(t.fps) - set(kept):
+        copies[next(x for x in kept if model.hamming(t.fps[k], t.fps[x]) <= 7)].append(k)
+    want = set()
+    for k, own in copies.items():
+        both = [t.corpus[x] for x in [k, *own]]
+        counts = [len({m[f] for m in both} - {None}) for f in ("group_no", "name")]
+        want.add((k, t.corpus[k]["uid"], t.corpus[k]["body"], len(own), *counts, max(own)))
+    assert set(map(tuple, dedup_jobs.near_copy_report(spark, folder).collect())) == want
