@@ -50,19 +50,52 @@ _WRAPPER_SCHEMA = T.StructType([
     T.StructField(_CORRUPT, T.StringType()),
 ])
 
+# A JSON number, and what can stand before it: anything but numbers, and whole strings.
+_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(' + _NUMBER + ")"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+")'
+# A member whose digits the parser would rewrite: 1.50, 1e3 or -0.
+_REWRITTEN = r'"[ \t\r\n]*:[ \t\r\n]*(?:-?[0-9]+[.eE]|-0)'
+
 REJECT_REASONS = ("blank", "malformed", "no_uid", "no_body")
 
 
-def parse_message(raw: Column) -> Column:
-    """Parse one JSON text into a struct of the message fields; null unless it is one object.
+def _alone(text: Column, read) -> Column:
+    """``read(wrapped)["message"]`` if ``text`` is one JSON value and nothing else, otherwise null.
 
     The parser stops after the first complete value. So the text is read as a member of a
-    wrapper, whose own last member is only found when nothing else follows the text.
+    wrapper, whose own last member is only found when nothing else follows the text, and
+    which has no third member unless the text brings one along. That member holds a hash of
+    the text, so the text cannot bring the member itself.
     """
-    wrapped = F.concat(F.lit('{"message":'), raw, F.lit(f',"{_END}":"{_END}"}}'))
-    read = F.from_json(wrapped, _WRAPPER_SCHEMA, STRICT_JSON_OPTIONS)
-    return F.transform(F.array(read), lambda r: F.when(
-        r[_CORRUPT].isNull() & (r[_END] == _END), r["message"]))[0]
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"message":'), text, F.lit(f',"{_END}":"'), mark, F.lit('"}'))
+    return F.transform(F.array(read(wrapped)), lambda r: F.when(
+        r[_CORRUPT].isNull() & (r[_END] == mark) & (F.size(F.json_object_keys(wrapped)) == 2), r["message"]))[0]
+
+
+def _message(text: Column) -> Column:
+    return _alone(text, lambda wrapped: F.from_json(wrapped, _WRAPPER_SCHEMA, STRICT_JSON_OPTIONS))
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """JSON ``text`` with its numbers in quotes, or null if the parser keeps them as they are."""
+    return F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'))
+
+
+def _with_digits(message: Column, quoted: Column) -> Column:
+    """``message`` with the numbers that ``quoted``, the same message, has as text."""
+    def merged(pair: Column) -> Column:
+        of, digits = pair["message"], pair["quoted"]
+        return F.when(of.isNotNull(), F.struct(*[
+            F.when(digits[f].rlike(rf"\A{_NUMBER}\z"), digits[f]).otherwise(of[f]).alias(f) for f in MESSAGE_FIELDS]))
+
+    return F.transform(F.array(F.struct(message.alias("message"), quoted.alias("quoted"))), merged)[0]
+
+
+def parse_message(raw: Column) -> Column:
+    """Parse one JSON text into a struct of the message fields; null unless it is one object."""
+    return _with_digits(_message(raw), _message(_numbers_as_text(raw)))
 
 
 def reject_reason(raw: Column, parsed: Column) -> Column:
@@ -138,48 +171,33 @@ def scan_chat_messages(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
 def unnest_json_arrays(bundles: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Bundles of JSON arrays to one row per object element.
 
-    A payload that is not a strict JSON array gives no rows; elements that are not
+    A payload that is not one strict JSON array gives no rows; elements that are not
     objects (numbers, strings, null) are skipped but still count for ``pos``. Each array
     element is first read back as its own JSON text (``array<string>``), which keeps one
-    bad element from nulling the whole array, then parsed with the message rules.
+    bad element from nulling the whole array, then parsed with the message rules. Strings
+    lose their quotes in that; a second read, of the payload with a letter put in front of
+    every string, tells them from objects.
     """
-    as_texts = F.from_json(
-        F.col(payload_col),
-        T.ArrayType(T.StringType()),
-        {k: v for k, v in STRICT_JSON_OPTIONS.items() if k not in ("columnNameOfCorruptRecord",)},
-    )
-    # An element that was a JSON string loses its quotes in the string array, so objects
-    # are told apart with a second, typed read that keeps the element kinds.
-    kinds = F.from_json(
-        F.col(payload_col),
-        T.ArrayType(T.VariantType()),
-        {k: v for k, v in STRICT_JSON_OPTIONS.items() if k not in ("columnNameOfCorruptRecord",)},
-    )
-    # Element kinds come from the typed read; it can be null where the string read is not
-    # (for instance an object with a repeated key), so it only rules out JSON strings.
-    starts_as_array = F.col(payload_col).rlike(r"\A[ \t\r\n]*\[")
-    with_kinds = bundles.where(starts_as_array).select(
-        "bundle_id", kinds.alias("kinds"), as_texts.alias("texts")
-    )
-    exploded = with_kinds.select(
-        "bundle_id",
-        F.posexplode(
-            F.expr(
-                "transform(texts, (text, i) -> named_struct("
-                "'text', text, 'kind', schema_of_variant(get(kinds, i))))"
-            )
-        ).alias("pos", "el"),
-    )
-    objects = exploded.where(
-        F.col("el.text").startswith("{")
-        & ~F.coalesce(F.col("el.kind") == F.lit("STRING"), F.lit(False))
-    )
-    parsed = parse_message(F.col("el.text"))
-    return objects.select(
+    schema = T.StructType([
+        T.StructField("message", T.ArrayType(T.StringType())), T.StructField(_END, T.StringType()),
+        T.StructField(_CORRUPT, T.StringType()),
+    ])
+
+    def elements(text: Column) -> Column:
+        return _alone(text, lambda wrapped: F.from_json(wrapped, schema, STRICT_JSON_OPTIONS))
+
+    payload = F.col(payload_col)
+    arrays = bundles.where(payload.rlike(r"\A[ \t\r\n]*\[")).select(
         "bundle_id",
-        F.col("pos").cast("int").alias("pos"),
-        *[parsed[f].alias(f) for f in MESSAGE_FIELDS],
+        F.arrays_zip(
+            elements(payload).alias("text"),
+            elements(F.regexp_replace(payload, _STRING, '"s$1')).alias("kind"),
+            F.coalesce(elements(_numbers_as_text(payload)), F.array()).alias("quoted"),
+        ).alias("elements"),
     )
+    objects = arrays.select("bundle_id", F.posexplode("elements").alias("pos", "el")).where(F.col("el.kind").startswith("{"))
+    parsed = with_column_once(objects, "message", _with_digits(_message(F.col("el.text")), _message(F.col("el.quoted"))))
+    return parsed.select("bundle_id", F.col("pos").cast("int").alias("pos"), "message.*")
 
 
 def message_json(null_fields: bool = True) -> Column:
