@@ -38,23 +38,40 @@ def gradient_descent(
     tolerance: float = 0.001,
     label: str = "label",
     features: str = "features",
+    fraction: float = 1.0,
+    row_id: str | None = None,
 ) -> DescentResult:
-    """Full-batch descent on mean squared error: ``w -= (step/sqrt(t)) * mean((w·x-y)x)``.
+    """Descent on mean squared error: ``w -= (step/sqrt(t)) * mean((w·x-y)x)``.
 
     Starts at zero; from the second iteration on, stops once the change in ``w`` has a
     norm below ``tolerance * max(|w|, 1)``.
+
+    With a ``fraction`` below 1 each iteration averages over a fresh part of the points: each
+    is drawn with that probability by a hash of its ``row_id`` and the iteration, so a task
+    that runs again draws the same points. An iteration without points changes nothing.
     """
-    data = points.select(label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    if fraction < 1 and row_id is None:
+        raise ValueError("a fraction below 1 needs a row_id")
+    keys = [row_id] if fraction < 1 else []
+    data = points.select(label, features, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
         w = np.zeros(n_features)
         done = 0
         for t in range(1, iterations + 1):
             err = dot(F.col(features), list(w)) - F.col(label)
-            sums = data.agg(
-                *[F.sum(err * F.col(features)[j]).alias(f"g{j}") for j in range(n_features)]
+            drawn = data
+            if fraction < 1:
+                draw = F.pmod(F.xxhash64(row_id, F.lit(t)), F.lit(1 << 32))
+                drawn = data.where(draw < F.lit(round(fraction * (1 << 32))))
+            sums = drawn.agg(
+                F.count(F.lit(1)).alias("n"),
+                *[F.sum(err * F.col(features)[j]).alias(f"g{j}") for j in range(n_features)],
             ).first()
-            grad = np.array([sums[f"g{j}"] or 0.0 for j in range(n_features)]) / max(n, 1)
+            if not sums["n"]:
+                continue
+            grad = np.array([sums[f"g{j}"] or 0.0 for j in range(n_features)]) / sums["n"]
             new_w = w - (step / math.sqrt(t)) * grad
             done = t
             converged = t > 1 and np.linalg.norm(new_w - w) < tolerance * max(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ..operators.admission import admit_with_self_dedup as admit_self
 from ..operators.admission import closest_matches, novel
-from ..operators.dedup import first_kept_neighbours, keep_first
+from ..operators.dedup import first_kept_neighbours, keep_first, keep_first_128
 from ..operators.hamming import near_pairs
 from ..session import cut_lineage, work_dir
 from ..sources.lines import latest_grouped_lines, read_grouped_lines, write_grouped_lines
 from .corpus import ChatTables, corpus_from_tables, newcomers_from_tables
+from .message_jobs import fingerprint_corpus_128
 
 
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
@@ -33,6 +34,12 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str, max_distance: int = 7
     return keep_first(corpus, "line_id", "fingerprint", (), max_distance)
 
 
+def dedup_keep_first_128(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
+    """Corpus messages kept when 128-bit fingerprints decide, in line order and without blocks."""
+    corpus = cut_lineage(fingerprint_corpus_128(spark, tables_dir))
+    return keep_first_128(corpus, "line_id", max_distance)
+
+
 def dedup_within_groups(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Keep-first deduplication where messages only compete inside their chat group."""
     corpus = cut_lineage(

@@ -105,6 +105,13 @@ def linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.weights_table(spark, fit.weights)
 
 
+def linear_fit_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
+    """Weights from gradient descent that sees a fresh random part of the points in each iteration."""
+    points = scan_labeled_points(spark, tables_dir)
+    fit = reg.gradient_descent(points, N_FEATURES, iterations=100, step=1.0, fraction=fraction, row_id="line_no")
+    return reg.weights_table(spark, fit.weights)
+
+
 def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact least-squares weights without intercept."""
     points = scan_labeled_points(spark, tables_dir)

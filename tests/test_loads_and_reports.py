@@ -1,14 +1,20 @@
-"""Loads that follow each other on one state, the store's clean-up, and who spreads near-copies."""
+"""Loads that follow each other on one state, the store's clean-up, reports on near-copies and sampled fits.
+
+Compared with the sequential model on whole tables.
+"""
 
 import collections
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import model
+from chaffsieve.operators import hamming_wide
 from chaffsieve.operators.fingerprint_index import build_index, open_index
-from chaffsieve.plans import dedup_jobs, load_jobs
+from chaffsieve.plans import dedup_jobs, load_jobs, model_jobs, point_jobs
 from chaffsieve.sources.store import SnapshotStore
 
 
@@ -108,3 +114,55 @@ def test_near_copies_count_for_their_first_kept_message(spark, tables):
         counts = [len({m[f] for m in both} - {None}) for f in ("group_no", "name")]
         want.add((k, t.corpus[k]["uid"], t.corpus[k]["body"], len(own), *counts, max(own)))
     assert set(map(tuple, dedup_jobs.near_copy_report(spark, folder).collect())) == want
+
+
+def test_keep_first_by_wide_fingerprints(spark, tables):
+    folder, t = tables
+    kept = []
+    for k in sorted(t.corpus):
+        fp = model.simhash(t.words[k], 128)
+        if all((fp ^ other).bit_count() > 7 for _, other in kept):
+            kept.append((k, fp))
+    got = {(r.line_id, r.uid, r.fp_hi, r.fp_lo) for r in dedup_jobs.dedup_keep_first_128(spark, folder).collect()}
+    assert got == {(k, t.corpus[k]["uid"], model.signed(fp >> 64), model.signed(fp & (1 << 64) - 1)) for k, fp in kept}
+
+
+@pytest.mark.parametrize("distance", [0, 1, 4, 9])
+def test_wide_pairs_equal_all_pairs(spark, monkeypatch, distance):
+    rng = random.Random(distance)
+    fps = [rng.getrandbits(128) for _ in range(40)]
+    fps += [fp ^ sum(1 << b for b in rng.sample(range(128), rng.randrange(1, distance + 3))) for fp in fps for _ in range(4)]
+    fps = list(dict.fromkeys(fps))
+    rows = [(model.signed(fp >> 64), model.signed(fp & (1 << 64) - 1), i) for i, fp in enumerate(fps)]
+    frame = spark.createDataFrame(rows, "fp_hi long, fp_lo long, node long")
+    want = {(i, j) for j in range(len(fps)) for i in range(j) if (fps[i] ^ fps[j]).bit_count() <= distance}
+    for bands, radius in hamming_wide._layouts(distance)[:2]:
+        monkeypatch.setattr(hamming_wide, "_layouts", lambda _, layout=(bands, radius): [layout])
+        assert set(map(tuple, hamming_wide.near_pairs_128(frame, distance).collect())) == want
+        monkeypatch.undo()
+
+
+def test_pairs_that_clusters_hide(spark, tables):
+    folder, t = tables
+    row = model_jobs.cluster_dedup_recall(spark, folder).first()
+    fps = collections.Counter(t.fps.values())
+    distinct = list(fps)
+    near = sum(n * (n - 1) // 2 for n in fps.values())
+    near += sum(fps[a] * fps[b] for i, a in enumerate(distinct) for b in distinct[:i] if model.hamming(a, b) <= 7)
+    same_words = collections.Counter(tuple(sorted(t.words[k])) for k in t.corpus)
+    assert row.near_pairs == near
+    assert sum(n * (n - 1) // 2 for n in same_words.values()) <= row.same_cluster_pairs <= near
+
+
+def test_descent_on_parts_of_the_points(spark, tables):
+    folder, _ = tables
+
+    def weights(table):
+        return np.array([r.weight for r in table.orderBy("feature").collect()])
+
+    exact = weights(point_jobs.least_squares_fit(spark, folder))
+    half = weights(point_jobs.linear_fit_sampled(spark, folder))
+    assert np.linalg.norm(half - exact) <= 0.05 * np.linalg.norm(exact)
+    whole = weights(point_jobs.linear_fit(spark, folder))
+    assert np.allclose(weights(point_jobs.linear_fit_sampled(spark, folder, 1.0)), whole, rtol=1e-12)
+    assert not np.array_equal(half, whole)
