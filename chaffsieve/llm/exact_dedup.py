@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chaffsieve.llm.bitmap import maybe_in
 from chaffsieve.session import stored, work_dir
 
 STATE_SETTINGS = {
@@ -24,7 +25,6 @@ STATE_SETTINGS = {
     # no disk reserved ahead, which would outweigh the state where partitions are many
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-SALTS = 16
 
 
 def sha256(text: Column) -> Column:
@@ -77,12 +77,11 @@ def exact_copies(spark: SparkSession, table_path: str, state_dir: str | None = N
     hits = spark.read.schema(groups.schema).parquet(path)
     rows = _located(spark.read.parquet(table_path), digest)
 
-    # A group may hold a large part of all rows: it is compared in SALTS parts, then the parts.
-    salted = hits.select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    compared = (rows.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).join(salted, ["digest", "salt"])
-                .groupBy("digest", "salt").agg(F.min("text").alias("low"), F.max("text").alias("high"))
-                .groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high")))
-    clashes = stored(compared.filter("low != high").select("digest"), "exact-dedup-clashes")
+    # Texts without copies stay where they are, whatever the size of the table. Few pass the
+    # filter by chance, and those differ from no other text. Each task sends a text once.
+    repeated = maybe_in(rows.select("digest", "text", F.xxhash64("digest").alias("hash")), "hash", hits.select(F.xxhash64("digest").alias("hash")))
+    clashes = stored(repeated.select("digest", "text").distinct().groupBy("digest").count().filter("count > 1").select("digest"),
+                     "exact-dedup-clashes")
 
     same_text = Window.partitionBy("digest", "text")
     clashing = rows.join(clashes, "digest").select(
