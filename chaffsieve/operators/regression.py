@@ -10,6 +10,7 @@ iterations and released afterwards.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,26 @@ class DescentResult:
     iterations: int
 
 
+def descend(gradient: Callable[[np.ndarray, int], np.ndarray | None], n_features: int,
+            iterations: int = 100, step: float = 1.0, tolerance: float = 0.001) -> DescentResult:
+    """Follow ``gradient(weights, iteration)`` from zero; None leaves the weights as they are.
+
+    From the second iteration on, stops once the change in the weights has a norm below
+    ``tolerance * max(norm of the weights, 1)``.
+    """
+    w, done = np.zeros(n_features), 0
+    for t in range(1, iterations + 1):
+        done = t
+        slope = gradient(w, t)
+        if slope is None:
+            continue
+        change = step / math.sqrt(t) * slope
+        w = w - change
+        if t > 1 and np.linalg.norm(change) < tolerance * max(np.linalg.norm(w), 1.0):
+            break
+    return DescentResult([float(v) for v in w], done)
+
+
 def gradient_descent(
     points: DataFrame,
     n_features: int,
@@ -57,9 +78,7 @@ def gradient_descent(
     keys = [row_id] if fraction < 1 else []
     data = points.select(label, features, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        w = np.zeros(n_features)
-        done = 0
-        for t in range(1, iterations + 1):
+        def gradient(w: np.ndarray, t: int) -> np.ndarray | None:
             err = dot(F.col(features), list(w)) - F.col(label)
             drawn = data
             if fraction < 1:
@@ -69,40 +88,68 @@ def gradient_descent(
                 F.count(F.lit(1)).alias("n"),
                 *[F.sum(err * F.col(features)[j]).alias(f"g{j}") for j in range(n_features)],
             ).first()
-            if not sums["n"]:
-                continue
-            grad = np.array([sums[f"g{j}"] or 0.0 for j in range(n_features)]) / sums["n"]
-            new_w = w - (step / math.sqrt(t)) * grad
-            done = t
-            converged = t > 1 and np.linalg.norm(new_w - w) < tolerance * max(
-                np.linalg.norm(new_w), 1.0
-            )
-            w = new_w
-            if converged:
-                break
-        return DescentResult([float(v) for v in w], done)
+            return np.array([sums[f"g{j}"] for j in range(n_features)]) / sums["n"] if sums["n"] else None
+
+        return descend(gradient, n_features, iterations, step, tolerance)
     finally:
         data.unpersist()
 
 
+@dataclass
+class Moments:
+    """Sums over points that stand for them in every fit: count, ``X'X`` and ``X'y``."""
+
+    n: int
+    xtx: np.ndarray
+    xty: np.ndarray
+
+    def __sub__(self, other: Moments) -> Moments:
+        return Moments(self.n - other.n, self.xtx - other.xtx, self.xty - other.xty)
+
+
+def moments(points: DataFrame, n_features: int, by: Column | None = None,
+            label: str = "label", features: str = "features") -> dict:
+    """The moments of all points for each value of ``by``, from one aggregation."""
+    x = F.col(features)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(n_features):
+        aggs += [F.sum(x[i] * x[j]).alias(f"a{i}_{j}") for j in range(i, n_features)]
+        aggs.append(F.sum(x[i] * F.col(label)).alias(f"b{i}"))
+    found = {}
+    for row in points.groupBy((F.lit(0) if by is None else by).alias("of")).agg(*aggs).collect():
+        xtx = np.array([[row[f"a{min(i, j)}_{max(i, j)}"] for j in range(n_features)] for i in range(n_features)])
+        found[row["of"]] = Moments(row["n"], xtx, np.array([row[f"b{i}"] for i in range(n_features)]))
+    return found
+
+
 def least_squares(
     points: DataFrame, n_features: int, label: str = "label", features: str = "features"
 ) -> list[float]:
     """Exact weights minimizing ``sum((w·x - y)^2)``, from one ``X'X``/``X'y`` aggregation."""
-    x = F.col(features)
-    aggs = []
-    for i in range(n_features):
-        for j in range(i, n_features):
-            aggs.append(F.sum(x[i] * x[j]).alias(f"a{i}_{j}"))
-        aggs.append(F.sum(x[i] * F.col(label)).alias(f"b{i}"))
-    row = points.agg(*aggs).first()
-    xtx = np.zeros((n_features, n_features))
-    xty = np.zeros(n_features)
-    for i in range(n_features):
-        for j in range(i, n_features):
-            xtx[i, j] = xtx[j, i] = row[f"a{i}_{j}"] or 0.0
-        xty[i] = row[f"b{i}"] or 0.0
-    return [float(v) for v in np.linalg.solve(xtx, xty)]
+    m = moments(points, n_features, label=label, features=features)[0]
+    return [float(v) for v in np.linalg.solve(m.xtx, m.xty)]
+
+
+def cross_validated(points: DataFrame, n_features: int, fold: Column, folds: int,
+                    label: str = "label", features: str = "features") -> DataFrame:
+    """Per fold the error of weights fitted by full-batch descent on all other folds.
+
+    The gradient of the squared error is a function of the moments, and those of the other
+    folds are the total less the fold's own. So one pass over the points serves the descents
+    of all folds, and a second one measures the errors.
+    """
+    own = moments(points, n_features, fold, label, features)
+    zero = Moments(0, np.zeros((n_features, n_features)), np.zeros(n_features))
+    total = Moments(sum(m.n for m in own.values()), sum((m.xtx for m in own.values()), zero.xtx),
+                    sum((m.xty for m in own.values()), zero.xty))
+    others = [total - own.get(k, zero) for k in range(folds)]
+    weights = [descend(lambda w, _, m=m: (m.xtx @ w - m.xty) / m.n if m.n else None, n_features).weights for m in others]
+    by_fold = F.array(*[F.array(*[F.lit(float(v)) for v in w]) for w in weights])
+    products = F.zip_with(features, F.get(by_fold, F.col("fold")), lambda a, b: a * b)
+    predicted = F.aggregate(products, F.lit(0.0), lambda s, v: s + v)
+    return points.withColumn("fold", fold.cast("int")).groupBy("fold").agg(
+        F.count(F.lit(1)).alias("test_points"), F.sqrt(F.avg(F.pow(predicted - F.col(label), 2))).alias("rmse")
+    ).select("fold", F.get(F.array(*[F.lit(m.n).cast("bigint") for m in others]), F.col("fold")).alias("train_points"), "test_points", "rmse")
 
 
 def predict(points: DataFrame, weights: list[float], features: str = "features") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.admission import admit_with_self_dedup as admit_self
 from ..operators.admission import closest_matches, novel
 from ..operators.dedup import first_kept_neighbours, keep_first, keep_first_128
-from ..operators.hamming import near_pairs
+from ..operators.hamming import near_matches, near_pairs
 from ..session import cut_lineage, work_dir
 from ..sources.lines import latest_grouped_lines, read_grouped_lines, write_grouped_lines
 from .corpus import ChatTables, corpus_from_tables, newcomers_from_tables
@@ -94,6 +94,63 @@ def near_copy_report(spark: SparkSession, tables_dir: str, max_distance: int = 7
     )
 
 
+def wrong_drop_report(spark: SparkSession, tables_dir: str, max_distance: int = 7,
+                      least_overlap: float = 0.5) -> DataFrame:
+    """Messages that deduplication drops although no kept message near them is really similar.
+
+    Similar means an overlap, the share of common words among the different words of both, of
+    at least ``least_overlap``. Each such message comes with the kept one nearest in words.
+    """
+    corpus = cut_lineage(
+        corpus_from_tables(ChatTables(spark, tables_dir)).select(
+            "line_id", "uid", "body", "fingerprint", F.array_distinct("words").alias("words")
+        )
+    )
+    kept = cut_lineage(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint", "words"))
+    dropped = corpus.join(kept.select("line_id"), "line_id", "left_anti")
+    near = near_matches(
+        dropped.select("fingerprint").distinct(), kept.select("fingerprint", "line_id"),
+        max_distance=max_distance, target_payload=("line_id",),
+    ).select(F.col("probe_fp").alias("fingerprint"), F.col("line_id_t").alias("kept_line_id"), "distance")
+    near = near.join(kept.select(F.col("line_id").alias("kept_line_id"), F.col("words").alias("kept_words")), "kept_line_id")
+    common, either = F.size(F.array_intersect("words", "kept_words")), F.size(F.array_union("words", "kept_words"))
+    overlap = F.when(either == 0, 1.0).otherwise(common / F.greatest(either, F.lit(1)))
+    choice = F.struct((-overlap).alias("overlap"), "kept_line_id", "distance")
+    best = dropped.join(near, "fingerprint").groupBy("line_id").agg(F.min(choice).alias("best"))
+    wrong = best.where(-F.col("best.overlap") < least_overlap)
+    return corpus.join(wrong, "line_id").select(
+        "line_id", "uid", "body", "best.kept_line_id", "best.distance", (-F.col("best.overlap")).alias("overlap")
+    )
+
+
+def trace_origin(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
+    """For every requested message that exists: its near-copies, and the first of all of them.
+
+    Fingerprints are searched once each, with their count and first line, so a text that was
+    sent thousands of times costs one comparison.
+    """
+    t = ChatTables(spark, tables_dir)
+    corpus = cut_lineage(corpus_from_tables(t).select("line_id", "uid", "name", "group_no", "fingerprint"))
+    asked = t.table("id_requests").where("uid is not null").select("uid").distinct()
+    found = cut_lineage(
+        corpus.join(asked, "uid", "left_semi").groupBy("uid").agg(F.min(F.struct("line_id", "fingerprint")).alias("m"))
+        .select("uid", "m.line_id", "m.fingerprint")
+    )
+    texts = cut_lineage(corpus.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")))
+    near = near_matches(
+        found.select("fingerprint").distinct(), texts, max_distance=max_distance, target_payload=("n", "first")
+    ).groupBy(F.col("probe_fp").alias("fingerprint")).agg(
+        (F.sum("n_t") - 1).alias("copies"), F.min("first_t").alias("first_line_id")
+    )
+    origin = corpus.select(
+        F.col("line_id").alias("first_line_id"), F.col("uid").alias("first_uid"),
+        F.col("name").alias("first_name"), F.col("group_no").alias("first_group_no"),
+    )
+    return found.join(near, "fingerprint").join(origin, "first_line_id").select(
+        "uid", "line_id", "copies", "first_line_id", "first_uid", "first_name", "first_group_no"
+    )
+
+
 def write_id_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write kept ids as UTF-8 text, one folder per chat group, and read them back.
 

@@ -31,6 +31,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.admission import novel
 from ..operators.dedup import first_kept_neighbours, keep_first
 from ..operators.fingerprint_index import FingerprintIndex, build_index, open_index
 from ..functions.simhash import fingerprint
@@ -289,6 +290,28 @@ def store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_corpus(t.table("message_store"), t.chain())
 
 
+def load_bundles(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load history that was fetched in bundles: only texts that the store does not hold yet.
+
+    Messages are taken by bundle and position. One is admitted unless a stored document or an
+    earlier admitted message is within the distance of the text settings. The last admitted
+    record of each uid is upserted as a JSON object of its fields. Returns the new snapshot.
+    """
+    t = ChatTables(spark, tables_dir)
+    chain = t.chain()
+    store = SnapshotStore(
+        spark, store_dir or f"{work_dir(spark, 'store')}/store", base=t.table("message_store")
+    )
+    old, distance = store.current(), chain.settings.max_distance
+    records = msg.unnest_json_arrays(t.table("chat_bundles")).where("uid != '' and body is not null")
+    records = records.select(F.struct("bundle_id", "pos").alias("place"), "uid", "body", msg.message_json().alias("raw"))
+    fresh = cut_lineage(screened_newcomers(records, chain).select("place", "uid", "raw", "fingerprint"))
+    stored_texts = stored_corpus(old, chain).select(fingerprint(F.col("words")).alias("fingerprint"))
+    admitted = cut_lineage(novel(fresh, stored_texts, max_distance=distance))
+    admitted = keep_first(admitted, "place", max_distance=distance)
+    return store.commit(upsert(old, latest_per_key(admitted, "uid", "place", "raw")))
+
+
 def compact_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove stored messages that are near-copies of another stored one, whichever loads let them in.
 

@@ -14,7 +14,7 @@ from ..operators.clustering import (
     kmeans_cost,
     predict_clusters,
 )
-from ..session import read_table, work_dir
+from ..session import cut_lineage, read_table, work_dir
 from ..sources.libsvm import read_libsvm, write_libsvm as write_libsvm_files
 from ..sources.points import parse_labeled_points, parse_vectors
 
@@ -112,6 +112,12 @@ def linear_fit_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0
     return reg.weights_table(spark, fit.weights)
 
 
+def regression_test_error(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Error of the regression on points it was not fitted on, for each of ``folds`` parts of the lines."""
+    points = cut_lineage(scan_labeled_points(spark, tables_dir))
+    return reg.cross_validated(points, N_FEATURES, F.pmod("line_no", F.lit(folds)), folds)
+
+
 def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact least-squares weights without intercept."""
     points = scan_labeled_points(spark, tables_dir)
@@ -136,17 +142,20 @@ def regression_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.rmse(reg.predict(points, fit.weights))
 
 
-def regression_demo(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_demo(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse, count, fit by descent, preview and evaluate, reported as one row.
 
     Columns: examples, iterations (run before the stop rule or the cap), weights, rmse.
-    The 50-row preview is computed too and can be had from ``preview_predictions``.
+    The lines that do not parse are written to ``rejects`` under ``out_dir``, and the first 50
+    predictions with their labels to ``preview``.
     """
+    out = out_dir or work_dir(spark, "regression-demo")
     points, rejects = _labeled(spark, tables_dir)
-    points = points.persist()
+    rejects.write.parquet(f"{out}/rejects")
+    points = cut_lineage(points)
     fit = reg.gradient_descent(points, N_FEATURES, iterations=100, step=1.0)
     scored = reg.predict(points, fit.weights)
-    scored.orderBy("line_no").limit(50).collect()
+    scored.orderBy("line_no").limit(50).select("line_no", "prediction", "label").write.parquet(f"{out}/preview")
     summary = reg.rmse(scored)
     return summary.select(
         F.col("examples").cast("bigint").alias("examples"),
@@ -207,7 +216,7 @@ def kmeans_demo(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether the reloaded model assigns every point as the fitted one does.
     """
     points, rejects = _vectors(spark, tables_dir)
-    points = points.persist()
+    points = cut_lineage(points)
     model = fit_kmeans(points, VECTOR_CLUSTERS, max_iter=VECTOR_ITERATIONS)
     path = f"{work_dir(spark, 'kmeans-demo')}/model"
     model.write().save(path)

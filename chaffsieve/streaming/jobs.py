@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.corpus import newcomers_of
+from ..plans.corpus import WordChain, newcomers_of
 from ..plans.load_jobs import corpus_state
 from ..session import (
     attempt_path,
@@ -218,3 +218,29 @@ def stream_admission(
     _run(_arrivals(spark, tables_dir).writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
     schema = "arrival_id bigint, uid string, raw string, fingerprint bigint"
     return _read_batches(spark, f"{out}/admitted", schema).select("arrival_id", "uid", "fingerprint")
+
+
+def stream_spreading_texts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Watch the arrival stream for texts that more than one sender posts on the same day.
+
+    Each micro-batch adds its screened messages to a table of postings; the report counts over
+    all of them, so neither batch boundaries nor late records change it. Texts are the same if
+    their fingerprints are, and the day is that of arrival.
+    """
+    out = out_dir or work_dir(spark, "stream-spreading")
+    chain = WordChain(spark, read_table(spark, tables_dir, "lexicon"), read_table(spark, tables_dir, "stop_words"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        postings = newcomers_of(batch, chain).select(
+            F.to_date("arrived_at").alias("day"), "fingerprint", "arrival_id", "name", "group_no"
+        )
+        _write_batch(postings, f"{out}/postings", batch_id)
+
+    _run(_arrivals(spark, tables_dir).writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    schema = "day date, fingerprint bigint, arrival_id bigint, name string, group_no string"
+    return _read_batches(spark, f"{out}/postings", schema).groupBy("day", "fingerprint").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("name").alias("senders"),
+        F.countDistinct("group_no").alias("groups"),
+        F.min("arrival_id").alias("first_arrival_id"),
+    ).where("senders > 1")
