@@ -83,19 +83,19 @@ def _numbers_as_text(text: Column) -> Column:
     return F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'))
 
 
-def _with_digits(message: Column, quoted: Column) -> Column:
-    """``message`` with the numbers that ``quoted``, the same message, has as text."""
-    def merged(pair: Column) -> Column:
-        of, digits = pair["message"], pair["quoted"]
-        return F.when(of.isNotNull(), F.struct(*[
-            F.when(digits[f].rlike(rf"\A{_NUMBER}\z"), digits[f]).otherwise(of[f]).alias(f) for f in MESSAGE_FIELDS]))
+def _with_digits(text: Column, quoted: Column) -> Column:
+    """The message in ``text``, with the numbers that ``quoted`` has as text; both are read by one parser."""
+    def merged(readings: Column) -> Column:
+        message, digits = readings[0], readings[1]
+        return F.when(message.isNotNull(), F.struct(*[
+            F.when(digits[f].rlike(rf"\A{_NUMBER}\z"), digits[f]).otherwise(message[f]).alias(f) for f in MESSAGE_FIELDS]))
 
-    return F.transform(F.array(F.struct(message.alias("message"), quoted.alias("quoted"))), merged)[0]
+    return F.transform(F.array(F.transform(F.array(text, quoted), _message)), merged)[0]
 
 
 def parse_message(raw: Column) -> Column:
     """Parse one JSON text into a struct of the message fields; null unless it is one object."""
-    return _with_digits(_message(raw), _message(_numbers_as_text(raw)))
+    return _with_digits(raw, _numbers_as_text(raw))
 
 
 def reject_reason(raw: Column, parsed: Column) -> Column:
@@ -196,7 +196,7 @@ def unnest_json_arrays(bundles: DataFrame, payload_col: str = "payload") -> Data
         ).alias("elements"),
     )
     objects = arrays.select("bundle_id", F.posexplode("elements").alias("pos", "el")).where(F.col("el.kind").startswith("{"))
-    parsed = with_column_once(objects, "message", _with_digits(_message(F.col("el.text")), _message(F.col("el.quoted"))))
+    parsed = with_column_once(objects, "message", _with_digits(F.col("el.text"), F.col("el.quoted")))
     return parsed.select("bundle_id", F.col("pos").cast("int").alias("pos"), "message.*")
 
 
