@@ -98,5 +98,6 @@ def admit_with_self_dedup(
     Among the corpus-novel newcomers, in ``order_col`` order, one is admitted unless an
     earlier admitted one is within ``max_distance``: keep-first over the novel set.
     """
-    fresh = novel(newcomers, corpus, fp_col, (), max_distance)
+    # keep-first reads its input twice
+    fresh = cut_lineage(novel(newcomers, corpus, fp_col, (), max_distance))
     return keep_first(fresh, order_col, fp_col, (), max_distance)

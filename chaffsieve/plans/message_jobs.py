@@ -158,11 +158,14 @@ def repeated_uid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_tokens(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent corpus words, ties to the first in code-point order."""
     corpus = corpus_from_tables(ChatTables(spark, tables_dir), with_fingerprint=False)
-    per_message = corpus.select("line_id", F.explode("words").alias("token")).groupBy(
-        "token", "line_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    per_token = per_message.groupBy("token").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("messages")
+    # every word of a message, and once more each different one: nothing is grouped by message
+    marked = F.concat(
+        F.transform("words", lambda w: F.struct(w.alias("token"), F.lit(1).alias("occurrences"), F.lit(0).alias("messages"))),
+        F.transform(F.array_distinct("words"), lambda w: F.struct(
+            w.alias("token"), F.lit(0).alias("occurrences"), F.lit(1).alias("messages"))),
+    )
+    per_token = corpus.select(F.explode(marked).alias("w")).groupBy("w.token").agg(
+        F.sum("w.occurrences").alias("occurrences"), F.sum("w.messages").alias("messages")
     )
     top = per_token.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(n)
     # The window sees only the n rows of the top-n, so one partition is fine.
