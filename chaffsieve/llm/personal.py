@@ -10,9 +10,12 @@ pattern is judged only before it is trusted, so nothing it has found itself spea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaffsieve.llm.bitmap import bit_test
 from chaffsieve.session import stored, with_column_once
 
 #: Kinds in their order, each with the format of a candidate and what the candidate must pass.
@@ -105,44 +108,54 @@ def _start(at: Column) -> Column:
             + F.char_length(F.array_join(F.slice("gaps", 1, at + 1), "")))
 
 
-def _in_context(marked: DataFrame) -> DataFrame:
-    """(row, at, value, seed, pattern): every word and seed once for each neighbouring word.
+def _is_known(word: Column) -> Column:
+    return word.between(PRIVATE[0], chr(ord(PRIVATE[-1]) + 1))
 
-    A pattern is the neighbour with the punctuation that touches it, in lower case and with all digits
-    alike. Personal data is no context.
-    """
-    def pattern(side: str, neighbour: Column, *parts: Column) -> Column:
-        whole = F.regexp_replace(F.lower(F.concat(F.lit(f"{side} "), *parts)), "[0-9]", "0")
-        return F.when(neighbour.isNotNull() & ~neighbour.rlike(f"^[{MASK}]"), whole)
 
-    def word(value: Column, at: Column) -> Column:
-        def touching(gap: Column, end: str) -> Column:
-            return F.when(gap == " ", "").otherwise(F.regexp_extract(gap, end, 0))
+def _alike(word: Column) -> Column:
+    """A hash of ``word`` in lower case with all digits alike."""
+    return F.xxhash64(F.translate(F.lower(word), "123456789", "0" * 9))
+
+
+def _in_context(marked: DataFrame, beside: Callable[[Column], Column] | None = None) -> DataFrame:
+    """(row, at, value, seed, beside, pattern): every word and seed once for each neighbouring word.
+
+    ``beside`` is the neighbour's hash. A pattern is the neighbour, its side and the punctuation that
+    touches it, as one hash. Personal data is no context. With the argument ``beside`` only neighbours
+    whose hash passes this test are looked at.
+    """
+    def touching(gap: Column, end: str) -> Column:
+        return F.when(gap == " ", "").otherwise(F.regexp_extract(gap, end, 0))
 
+    def around(neighbour: Column, at: Column) -> Column:
+        def seen(side: str, place: Column, punctuation: Column) -> Column:
+            value = F.get("words", place)
+            return F.struct(place.alias("at"), value.alias("value"), _is_known(value).alias("seed"), _alike(neighbour).alias("beside"),
+                            F.xxhash64(F.lit(side), _alike(neighbour), punctuation).alias("pattern"))
 
-        last, following = F.when(at > 0, F.get("words", at - 1)), F.get("words", at + 1)
-        return F.struct(
-            at.alias("at"), value.alias("value"), value.rlike(f"^[{MASK}]").alias("seed"),
-            F.array_compact(F.array(
-                pattern("after", last, F.right(last, F.lit(30)), touching(F.left(F.get("gaps", at), F.lit(10)), r"^[^\x20\x09-\x0D]*")),
-                pattern("before", following, touching(F.right(F.get("gaps", at + 1), F.lit(10)), r"[^\x20\x09-\x0D]*$"), F.left(following, F.lit(30))))).alias("patterns"))
+        looked_at = ~_is_known(neighbour)
+        if beside is not None:
+            looked_at = beside(_alike(neighbour)) & looked_at
+        return F.when(looked_at, F.array(
+            seen("after", at + 1, touching(F.get("gaps", at + 1), r"^[^\x20\x09-\x0D]*+")),
+            seen("before", at - 1, touching(F.get("gaps", at), r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*+$"))))
 
-    return (_split(marked).select("row", F.explode(F.transform("words", word)).alias("w"))
-            .select("row", "w.at", "w.value", "w.seed", F.explode("w.patterns").alias("pattern")))
+    return (_split(marked).select("row", F.explode(F.flatten(F.array_compact(F.transform("words", around)))).alias("w"))
+            .select("row", "w.*").filter("value is not null"))
 
 
 def _mostly_known(words: DataFrame, sure: DataFrame) -> DataFrame:
-    """(pattern): those with ``LEAST_KNOWN`` different known identifiers and little else.
+    """(pattern, beside): those with ``LEAST_KNOWN`` different known identifiers and little else.
 
     The share ``TRUSTED`` must hold for the different words in the context and for all their
     occurrences, so that neither one frequent identifier nor one frequent word decides.
     """
-    counts = words.groupBy("pattern", "value", "seed").agg(F.count("*").alias("n")).join(
+    counts = words.groupBy("pattern", "beside", "value", "seed").agg(F.count("*").alias("n")).join(
         sure.select("value", F.lit(True).alias("sure")), "value", "left")
     known = (F.col("seed") | F.coalesce("sure", F.lit(False))).cast("int")
-    return counts.groupBy("pattern").agg(
+    return counts.groupBy("pattern", "beside").agg(
         F.sum(known).alias("known"), F.avg(known).alias("different"), (F.sum(known * F.col("n")) / F.sum("n")).alias("all"),
-    ).filter((F.col("known") >= LEAST_KNOWN) & (F.least("different", "all") >= TRUSTED)).select("pattern")
+    ).filter((F.col("known") >= LEAST_KNOWN) & (F.least("different", "all") >= TRUSTED)).select("pattern", "beside")
 
 
 def found_by_context(marked: DataFrame) -> DataFrame:
@@ -153,7 +166,7 @@ def found_by_context(marked: DataFrame) -> DataFrame:
     spark = marked.sparkSession
     sure = spark.createDataFrame([], "value string")
     found = spark.createDataFrame([], "row long, at int, value string")
-    trusted = spark.createDataFrame([], "pattern string")
+    trusted = spark.createDataFrame([], "pattern long, beside long")
     near = marked.filter(F.size("known") > 0)
     while True:
         # All known identifiers are in these rows, other words also elsewhere: what has too many here is out.
@@ -161,14 +174,17 @@ def found_by_context(marked: DataFrame) -> DataFrame:
         hopeful = stored(_mostly_known(around, sure).join(trusted, "pattern", "left_anti"), "personal-hopeful")
         if hopeful.isEmpty():
             return found.select("row", "at").distinct()
-        inside = stored(_in_context(marked).join(hopeful, "pattern"), "personal-contexts")
+        inside = stored(_in_context(marked, bit_test(hopeful.select("beside"))).join(hopeful.select("pattern"), "pattern"),
+                        "personal-contexts")
         new = stored(_mostly_known(inside, sure), "personal-patterns")
         if new.isEmpty():
             return found.select("row", "at").distinct()
         trusted = trusted.unionByName(new)
         found = stored(found.unionByName(inside.filter("not seed").join(new, "pattern").select("row", "at", "value"))
                        .distinct(), "personal-found")
-        everywhere = stored(_split(marked).select("row", F.explode("words").alias("value"))
+        maybe_found = bit_test(found.select(F.xxhash64("value")))
+        words = F.filter("words", lambda w: maybe_found(F.xxhash64(w)))
+        everywhere = stored(_split(marked).select("row", F.explode(words).alias("value"))
                             .join(found.select("value").distinct(), "value").groupBy("row", "value")
                             .agg(F.count("*").alias("n")), "personal-occurrences")
         sure = stored(everywhere.groupBy("value").agg(F.sum("n").alias("n"))
