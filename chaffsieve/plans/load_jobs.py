@@ -68,6 +68,17 @@ def _load_settings(spark: SparkSession, path: str) -> TextSettings:
     return TextSettings(**json.loads(row.value))
 
 
+def save_word_chain(
+    lexicon: DataFrame, stop_words: DataFrame, state_dir: str, settings: TextSettings = TextSettings()
+) -> WordChain:
+    """Save the dictionaries and text settings and return the word chain that uses them."""
+    spark = lexicon.sparkSession
+    lexicon.select("word", "freq", "tag").write.parquet(f"{state_dir}/lexicon")
+    stop_words.select("word", "lang").write.parquet(f"{state_dir}/stop_words")
+    _save_settings(spark, f"{state_dir}/settings", settings)
+    return load_word_chain(spark, state_dir)
+
+
 def save_corpus_state(
     spark: SparkSession,
     export: DataFrame,
@@ -80,15 +91,7 @@ def save_corpus_state(
 
     Returns (corpus with fingerprints as saved, rejects).
     """
-    lexicon.select("word", "freq", "tag").write.parquet(f"{state_dir}/lexicon")
-    stop_words.select("word", "lang").write.parquet(f"{state_dir}/stop_words")
-    _save_settings(spark, f"{state_dir}/settings", settings)
-    chain = WordChain(
-        spark,
-        spark.read.parquet(f"{state_dir}/lexicon"),
-        spark.read.parquet(f"{state_dir}/stop_words"),
-        settings,
-    )
+    chain = save_word_chain(lexicon, stop_words, state_dir, settings)
     messages, rejects = export_messages(export)
     corpus = corpus_of(messages, chain).select(
         "line_id", "uid", "group_no", "raw", "words", "fingerprint"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import model
 from chaffsieve.operators import hamming_wide
+from chaffsieve.operators.features import bucket_counts
 from chaffsieve.operators.fingerprint_index import build_index, open_index
 from chaffsieve.plans import dedup_jobs, load_jobs, model_jobs, point_jobs
 from chaffsieve.sources.store import SnapshotStore
@@ -166,3 +167,41 @@ def test_descent_on_parts_of_the_points(spark, tables):
     whole = weights(point_jobs.linear_fit(spark, folder))
     assert np.allclose(weights(point_jobs.linear_fit_sampled(spark, folder, 1.0)), whole, rtol=1e-12)
     assert not np.array_equal(half, whole)
+
+
+def test_retraining_from_the_store(spark, tables, tmp_path):
+    folder, _ = tables
+    root = str(tmp_path / "state")
+    rows = {r.uid: r for r in model_jobs.retrain_from_store(spark, folder, root).collect()}
+    words = {r.uid: r.words for r in load_jobs.store_scan(spark, folder).collect()}
+    assert {u: r.fingerprint % 2 ** 64 for u, r in rows.items()} == {u: model.simhash(w) for u, w in words.items()}
+    clusters = collections.defaultdict(set)
+    for uid, w in words.items():
+        clusters[tuple(sorted(w))].add(rows[uid].cluster)
+    assert all(len(c) == 1 for c in clusters.values())
+    counts = {r.uid: r.counts for r in spark.createDataFrame(list(words.items()), "uid string, words array<string>").select(
+        "uid", bucket_counts(F.col("words")).alias("counts")).collect()}
+    features = np.array([counts[u] for u in rows])
+    features *= np.log((len(rows) + 1) / ((features > 0).sum(axis=0) + 1))
+    found = np.array([r.cluster for r in rows.values()])
+    within = sum(((part - part.mean(axis=0)) ** 2).sum() for part in (features[found == c] for c in set(found)))
+    assert within <= ((features - features.mean(axis=0)) ** 2).sum() / 2
+    # the stored messages under new ids
+    again = spark.read.parquet(f"{folder}/message_store.parquet").select(
+        F.monotonically_increasing_id().alias("arrival_id"), F.current_timestamp().alias("arrived_at"),
+        F.regexp_replace("raw", r'"uid"(\s*):(\s*)"', '"uid"$1:$2"again-').alias("raw"), "uid")
+    again = again.where(F.col("uid").isin(list(words))).drop("uid")
+    later = with_arrivals(folder, tmp_path / "later", again)
+    assert changed(model_jobs.incremental_load(spark, later, root)) == set()
+
+
+def test_retraining_without_documents_keeps_the_old_state(spark, tables, tmp_path):
+    folder, _ = tables
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    for name in ("lexicon", "stop_words"):
+        os.symlink(f"{folder}/{name}.parquet", f"{empty}/{name}.parquet")
+    spark.read.parquet(f"{folder}/message_store.parquet").limit(0).write.parquet(f"{empty}/message_store.parquet")
+    root = str(tmp_path / "state")
+    assert model_jobs.retrain_from_store(spark, str(empty), root).count() == 0
+    assert load_jobs.latest_state(spark, root) is None
