@@ -1,6 +1,7 @@
-"""A saved comparison set of fingerprints, laid out for the banded Hamming join.
+"""A saved comparison set of fingerprints, laid out for the Hamming join.
 
-The band keys of every fingerprint are stored in buckets by key. A load that looks up its
+Every fingerprint is stored once per piece of its bits, in the cell of the piece's value, and
+the table is bucketed by cell. A load that looks up its
 newcomers therefore moves the newcomers only, however large the set is, and adds the ones it
 admits as new files beside the old ones. Every entry carries the number of the load that added
 it, and readers name the loads that count: what a stopped load has left behind is never seen.
@@ -14,17 +15,18 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.simhash import hamming
-from ..session import attempt_path, cut_lineage, numbered_children, path_exists, spread
-from .hamming import band_plan, band_rows, choose_radius, fingerprint_stats
+from ..session import attempt_path, cut_lineage, numbered_children, path_exists, ship_package, spread
+from .hamming import band_plan, choose_radius, close_in_table, fingerprint_stats, piece_rows, piece_value
 
 PREFIX = "index"
 BUILT = 0
-#: Entries in a bucket when the set is built; a bucket is joined by one task.
-BUCKET_ENTRIES = 4_000_000
+#: Entries in a bucket when the set is built; a bucket is searched by one task, cell by cell.
+BUCKET_ENTRIES = 1_000_000
+BUCKET_CELLS = 8
 
 
 class FingerprintIndex:
@@ -35,27 +37,37 @@ class FingerprintIndex:
         self.plan = band_plan(layout["max_distance"], layout["bit_order"], layout["radius"])
         self.table = f"chaffsieve_index_{hashlib.md5(path.encode()).hexdigest()[:16]}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (band INT, key BIGINT, fingerprint BIGINT, load BIGINT) "
-            f"USING parquet CLUSTERED BY (band, key) INTO {layout['buckets']} BUCKETS LOCATION '{path}/entries'"
+            f"CREATE TABLE IF NOT EXISTS {self.table} (cell BIGINT, piece TINYINT, pfp BIGINT, load BIGINT) "
+            f"USING parquet CLUSTERED BY (cell) INTO {layout['buckets']} BUCKETS LOCATION '{path}/entries'"
         )
 
+    def _cell(self) -> Column:
+        return F.pmod(F.xxhash64("piece", piece_value(self.plan)), F.lit(self.layout["buckets"] * BUCKET_CELLS)).alias("cell")
+
     def add(self, fingerprints: DataFrame, load: int) -> None:
         """Add the distinct values of ``fingerprint`` as entries of ``load``."""
-        rows = band_rows(spread(fingerprints.select("fingerprint").distinct()), self.plan)
-        rows = rows.select("band", "key", "fingerprint", F.lit(load).cast("bigint").alias("load"))
-        rows.repartition(self.layout["buckets"], "band", "key").write.insertInto(self.table)
+        rows = piece_rows(spread(fingerprints.select("fingerprint").distinct()), "fingerprint", self.plan)
+        rows = rows.select(self._cell(), "piece", "pfp", F.lit(load).cast("bigint").alias("load"))
+        rows.repartition(self.layout["buckets"], "cell").write.insertInto(self.table)
 
     def novel(self, newcomers: DataFrame, loads: list[int] | None = None) -> DataFrame:
         """The rows of ``newcomers`` with no entry within the distance.
 
         Entries count that were there when the set was built or that one of ``loads`` added.
         """
+        ship_package(self.spark)
         self.spark.catalog.refreshTable(self.table)
         entries = self.spark.table(self.table).where(F.col("load").isin([BUILT, *(loads or [])]))
-        entries = entries.select("band", "key", F.col("fingerprint").alias("entry"))
-        probes = band_rows(newcomers.select("fingerprint").distinct(), self.plan, probes=True)
-        near = hamming(F.col("fingerprint"), F.col("entry")) <= F.lit(self.layout["max_distance"])
-        matched = probes.join(entries, ["band", "key"]).where(near).select("fingerprint").distinct()
+        entries = entries.select("cell", "piece", "pfp", F.lit(0).cast("bigint").alias("block"))
+        probes = piece_rows(newcomers.select("fingerprint").distinct(), "fingerprint", self.plan)
+        pieces, distance = self.plan.pieces(), self.layout["max_distance"]
+
+        def near(fresh: pa.Table, known: pa.Table) -> pa.Table:
+            found = {row for i, _ in close_in_table(fresh, pieces, distance, known) for row in i.tolist()}
+            return fresh.select(["pfp"]).take(pa.array(sorted(found), pa.int64()))
+
+        matched = probes.select("*", self._cell()).groupBy("cell").cogroup(entries.groupBy("cell")).applyInArrow(near, "pfp long")
+        matched = matched.distinct().select(self.plan.restore(F.col("pfp")).alias("fingerprint"))
         return newcomers.join(matched, "fingerprint", "left_anti").select(*newcomers.columns)
 
 
@@ -65,10 +77,10 @@ def build_index(fingerprints: DataFrame, root: str, max_distance: int = 7) -> Fi
     distinct = cut_lineage(fingerprints.select("fingerprint").distinct())
     n, bit_order = fingerprint_stats(distinct)
     radius = choose_radius(max_distance, n, n // 10)
-    bands = len(band_plan(max_distance, None, radius).bands)
+    pieces = len(band_plan(max_distance, None, radius).pieces())
     layout = {
         "max_distance": max_distance, "radius": radius, "bit_order": bit_order,
-        "buckets": max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n * bands // BUCKET_ENTRIES)),
+        "buckets": max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n * pieces // BUCKET_ENTRIES)),
     }
     index = FingerprintIndex(spark, attempt_path(spark, root, PREFIX, 1), layout)
     index.add(distinct, BUILT)
