@@ -37,12 +37,17 @@ from ..sources.store import SnapshotStore, load_time_literal
 STREAM_STORE_COLUMNS = ["uid", "raw", "version", "status", "updated_at", "last_order"]
 
 
-def _stream_of(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Files are taken together up to this size. Each batch rewrites the store and has fixed costs,
+#: so a backlog of many small files must not become as many batches.
+BATCH_BYTES = 1 << 30
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream a table that is one Parquet file or a folder of part files."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("maxFileAge", "36500d")  # a file added later counts, however old it is
         # a pattern may match a file, a plain path must be a folder
         .parquet(f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")

@@ -236,3 +236,14 @@ def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path, parts)
     assert streamed == scan_messages(spark, small_dir).count() > 0
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    store = spark.createDataFrame([("a", "{}", 1, None)], "uid string, raw string, version long, updated_at timestamp_ntz")
+    store.write.parquet(f"{tmp_path}/message_store.parquet")
+    # messages made up for the test
+    rows = spark.range(6).selectExpr(
+        "id as arrival_id", "timestamp'2026-01-01 00:00:00' as arrived_at",
+        """concat('{"uid":"u', id % 4, '","body":"text ', id, '"}') as raw""")
+    rows.repartition(6, "arrival_id").write.parquet(f"{tmp_path}/chat_arrivals.parquet")
+    got = stream_jobs.stream_store_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {r.uid: r.status for r in got.collect()} == {"a": "kept", **{f"u{i}": "created" for i in range(4)}}
+    assert len([p for p in (tmp_path / "out" / "store").iterdir() if p.name.startswith("snapshot-")]) == 1
