@@ -153,42 +153,40 @@ class BilinearModel:
         return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).ravel()
 
 
-def fit_bilinear(triples: np.ndarray, steps: int = 1500, batch: int = 1024, noise: int = 16,
-                 rate: float = 0.1, seed: int = 11) -> BilinearModel:
-    """Noise-contrastive training on examples drawn by the counts of all class triples.
-
-    Each example is told from ``noise`` classes drawn by their plain frequency, with which the
-    biases start. Without examples every class is equally likely.
+def fit_bilinear(triples: np.ndarray, steps: int = 300, noise: int = 16, rate: float = 0.5,
+                 seed: int = 11) -> BilinearModel:
+    """Noise-contrastive training on the counts of all class triples.
+
+    Each occurrence is told from ``noise`` others that follow the plain frequency of the classes,
+    with which the biases start. Every step takes all triples by their counts, and the noise by
+    its expectation, so nothing is drawn at random but the embeddings' first values. Without
+    examples every class is equally likely.
     """
     rng = np.random.default_rng(seed)
-    plain = triples.reshape(-1, CLASSES).sum(axis=0) + 1.0
+    counts = triples.reshape(-1, CLASSES)
+    plain = counts.sum(axis=0) + 1.0
     plain /= plain.sum()
     parts = [rng.normal(0, 0.1, (CLASSES, DIMENSIONS)) for _ in range(3)]
     bias = np.log(plain)
-    seen = np.flatnonzero(triples)
+    seen = np.flatnonzero(counts.any(axis=1))
     if not len(seen):
         return BilinearModel(*parts, bias)
-    upto, plain_upto = np.cumsum(triples[seen]), np.cumsum(plain)
+    two, one = seen // CLASSES, seen % CLASSES
+    real = (counts[seen] / counts.sum()).astype(np.float32)
+    fake = (noise * real.sum(axis=1, keepdims=True) * plain).astype(np.float32)
+    both = real + fake
+    in_two, in_one = (np.equal.outer(np.arange(CLASSES), c).astype(np.float32) for c in (two, one))
     squares = [np.full((CLASSES, DIMENSIONS), 1e-4) for _ in range(3)] + [np.full(CLASSES, 1e-4)]
     expected = np.log(noise * plain)
-    one_hot = np.arange(CLASSES)
     for step in range(steps):
-        drawn = seen[np.searchsorted(upto, rng.random(batch) * upto[-1], side="right").clip(max=len(seen) - 1)]
-        two, one, real = drawn // CLASSES ** 2, drawn // CLASSES % CLASSES, drawn % CLASSES
-        fake = np.searchsorted(plain_upto, rng.random((batch, noise)) * plain_upto[-1]).clip(max=CLASSES - 1)
-        classes = np.concatenate([real[:, None], fake], axis=1)
-        context = parts[0][two] + parts[1][one]
-        logits = np.take_along_axis(context @ parts[2].T + bias, classes, axis=1) - expected[classes]
-        error = 1 / (1 + np.exp(-logits.clip(-40, 40)))
-        error[:, 0] -= 1
-        spread = np.zeros((batch, CLASSES))
-        np.add.at(spread, (np.arange(batch)[:, None], classes), error / batch)
-        pull = spread @ parts[2]
-        slopes = [(two == one_hot[:, None]).astype(float) @ pull, (one == one_hot[:, None]).astype(float) @ pull,
-                  spread.T @ context, spread.sum(axis=0)]
+        context = (parts[0][two] + parts[1][one]).astype(np.float32)
+        logits = context @ parts[2].T.astype(np.float32) + (bias - expected).astype(np.float32)
+        error = both / (1 + np.exp(-logits.clip(-40, 40))) - real
+        pull = error @ parts[2].astype(np.float32)
+        slopes = [in_two @ pull, in_one @ pull, error.T @ context, error.sum(axis=0)]
         pace = rate * (1 - step / steps)
         for values, slope, square in zip([*parts, bias], slopes, squares, strict=True):
-            square += slope ** 2
+            square += slope.astype(float) ** 2
             values -= pace * slope / np.sqrt(square)
     return BilinearModel(*parts, bias)
 

@@ -202,3 +202,16 @@ def test_language_model_is_normalised_and_beats_word_counts(spark):
 @pytest.mark.parametrize("operator", [line_dedup.drop_common_lines, sharding.shard, mixing.mix])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_class_model_learns_from_every_triple():
+    def fitted(rare):
+        triples = np.zeros((bilinear.CLASSES,) * 3)
+        triples[5, 6, 7] = 1e9
+        for triple in rare:
+            triples[triple] = 1
+        return bilinear.fit_bilinear(triples.ravel(), steps=5)
+
+    # the classes are equally frequent in both, only what follows what differs
+    one, other = fitted([(1, 2, 3), (3, 4, 5)]), fitted([(1, 2, 5), (3, 4, 3)])
+    assert (one.two_before[1] != other.two_before[1]).any()
