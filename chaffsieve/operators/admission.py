@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import stored
 from .dedup import keep_first
-from .hamming import near_matches
+from .hamming import near_matches, with_near_target
 
 
 def _distinct_fps(df: DataFrame, fp_col: str, block_cols: tuple[str, ...]) -> DataFrame:
@@ -32,13 +32,13 @@ def matched_fingerprints(
 ) -> DataFrame:
     """Distinct (block, newcomer fingerprint) that have some corpus match."""
     block_cols = tuple(block_cols)
-    pairs = near_matches(
+    matched = with_near_target(
         _distinct_fps(newcomers, fp_col, block_cols),
-        cut_lineage(_distinct_fps(corpus, fp_col, block_cols)),
+        stored(_distinct_fps(corpus, fp_col, block_cols), "corpus-fingerprints"),
         max_distance=max_distance,
         block_cols=block_cols,
     )
-    return pairs.select(*block_cols, F.col("probe_fp").alias(fp_col)).distinct()
+    return matched.withColumnRenamed("fingerprint", fp_col)
 
 
 def novel(
@@ -68,8 +68,9 @@ def closest_matches(
 
     Output: the newcomer's columns plus ``match_<order_col>`` and ``distance``.
     """
-    corpus_fps = cut_lineage(
-        corpus.groupBy(F.col(fp_col).alias("fingerprint")).agg(F.min(order_col).alias("first"))
+    corpus_fps = stored(
+        corpus.groupBy(F.col(fp_col).alias("fingerprint")).agg(F.min(order_col).alias("first")),
+        "corpus-fingerprints",
     )
     new_fps = _distinct_fps(newcomers, fp_col, ())
     pairs = near_matches(
@@ -99,5 +100,5 @@ def admit_with_self_dedup(
     earlier admitted one is within ``max_distance``: keep-first over the novel set.
     """
     # keep-first reads its input twice
-    fresh = cut_lineage(novel(newcomers, corpus, fp_col, (), max_distance))
+    fresh = stored(novel(newcomers, corpus, fp_col, (), max_distance), "novel")
     return keep_first(fresh, order_col, fp_col, (), max_distance)

@@ -12,9 +12,10 @@ from chaffsieve.functions import simhash
 from chaffsieve.functions.segment import cut_text, segmenter
 from chaffsieve.functions.text import clean_collapse, clean_delete
 from chaffsieve.operators.admission import admit_with_self_dedup, closest_matches, novel
+from chaffsieve.operators import dedup
 from chaffsieve.operators.dedup import keep_first
 from chaffsieve.operators.features import bucket_counts, fit_idf
-from chaffsieve.operators.hamming import band_plan, near_matches, near_pairs
+from chaffsieve.operators.hamming import band_plan, near_matches, near_pairs, with_near_target
 from chaffsieve.operators.screening import screen_corpus, screen_incoming
 from chaffsieve.sources import messages as msg
 
@@ -229,6 +230,45 @@ def test_near_matches_equals_brute_force(spark, radius):
     assert got == want
 
 
+def test_near_targets_are_found_inside_blocks_only(spark):
+    rng = random.Random(5)
+    corpus, probes = planted(rng, 200), planted(rng, 100)
+    probes += corpus[:20]
+    blocks = ["a", "b", None]
+    known = {(blocks[i % 3], s64(v)) for i, v in enumerate(corpus)}
+    fresh = {(blocks[i % 2 * 2], s64(v)) for i, v in enumerate(probes)}
+    c, p = (spark.createDataFrame(list(x), "block string, fingerprint long") for x in (known, fresh))
+    got = [tuple(r) for r in with_near_target(p, c, block_cols=("block",)).collect()]
+    mask = (1 << 64) - 1
+    want = {(b, v) for b, v in fresh if any(b == k and model.hamming(v & mask, t & mask) <= 7 for k, t in known)}
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("blocked", [False, True])
+def test_keep_first_in_waves_builds_few_pairs(spark, monkeypatch, blocked):
+    # two texts with many near-copies each: nearly all pairs of copies are near
+    rng = random.Random(9)
+    values = [0, (1 << 64) - 1]
+    while len(values) < 400:
+        v = rng.choice(values[:2]) ^ sum(1 << b for b in rng.sample(range(64), 3))
+        if v not in values:
+            values.append(v)
+    rows = [(i, s64(v), i) for i, v in enumerate(values)]
+    names = [["a", None][i // 2 % 2] for i in range(len(values))]
+    df = fp_frame(spark, values, names)
+    built, solve = [], dedup.first_independent
+
+    def counted(nodes, pairs):
+        built.append(pairs.count())
+        return solve(nodes, pairs)
+
+    monkeypatch.setattr(dedup, "first_independent", counted)
+    columns, block = (("block",), lambda i: names[i]) if blocked else ((), lambda i: None)
+    kept = dedup.keep_first_ids(df, "id", block_cols=columns, first_wave=40)
+    assert sorted(r.node for r in kept.collect()) == sorted(model.keep_first(rows, block=block))
+    assert len(built) > 1 and sum(built) < 1000
+
+
 def test_keep_first_examples(spark):
     df = fp_frame(spark, [0, 0x7F, 0x3FFF])
     assert sorted(r.id for r in keep_first(df, "id").collect()) == [0, 2]
