@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import attempt_path, cut_lineage, numbered_children, path_exists, ship_package, spread
+from ..session import attempt_path, numbered_children, path_exists, ship_package, spread, stored
 from .hamming import band_plan, choose_radius, close_in_table, fingerprint_stats, piece_rows, piece_value
 
 PREFIX = "index"
@@ -74,7 +74,7 @@ class FingerprintIndex:
 def build_index(fingerprints: DataFrame, root: str, max_distance: int = 7) -> FingerprintIndex:
     """Store the distinct values of ``fingerprint`` as a new comparison set under ``root``."""
     spark = fingerprints.sparkSession
-    distinct = cut_lineage(fingerprints.select("fingerprint").distinct())
+    distinct = stored(fingerprints.select("fingerprint").distinct())
     n, bit_order = fingerprint_stats(distinct)
     radius = choose_radius(max_distance, n, n // 10)
     pieces = len(band_plan(max_distance, None, radius).pieces())

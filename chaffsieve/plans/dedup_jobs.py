@@ -9,7 +9,7 @@ from ..operators.admission import admit_with_self_dedup as admit_self
 from ..operators.admission import closest_matches, novel
 from ..operators.dedup import first_kept_neighbours, keep_first, keep_first_128
 from ..operators.hamming import near_matches, near_pairs
-from ..session import cut_lineage, work_dir
+from ..session import stored, work_dir
 from ..sources.lines import latest_grouped_lines, read_grouped_lines, write_grouped_lines
 from .corpus import ChatTables, corpus_from_tables, newcomers_from_tables
 from .message_jobs import fingerprint_corpus_128
@@ -17,7 +17,7 @@ from .message_jobs import fingerprint_corpus_128
 
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Every pair of distinct corpus fingerprints within ``max_distance`` bits."""
-    fps = cut_lineage(
+    fps = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select("fingerprint").distinct()
     )
     pairs = near_pairs(fps, "fingerprint", max_distance)
@@ -28,7 +28,7 @@ def near_duplicate_pairs(spark: SparkSession, tables_dir: str, max_distance: int
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Corpus messages kept by keep-first deduplication in line order, no blocking."""
-    corpus = cut_lineage(
+    corpus = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select("line_id", "uid", "fingerprint")
     )
     return keep_first(corpus, "line_id", "fingerprint", (), max_distance)
@@ -36,13 +36,13 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str, max_distance: int = 7
 
 def dedup_keep_first_128(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Corpus messages kept when 128-bit fingerprints decide, in line order and without blocks."""
-    corpus = cut_lineage(fingerprint_corpus_128(spark, tables_dir))
+    corpus = stored(fingerprint_corpus_128(spark, tables_dir))
     return keep_first_128(corpus, "line_id", max_distance)
 
 
 def dedup_within_groups(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:
     """Keep-first deduplication where messages only compete inside their chat group."""
-    corpus = cut_lineage(
+    corpus = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select(
             "line_id", "uid", "group_no", "fingerprint"
         )
@@ -52,7 +52,7 @@ def dedup_within_groups(spark: SparkSession, tables_dir: str, max_distance: int
 
 def dedup_summary_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chat group: corpus messages, and survivors of global and in-group dedup."""
-    corpus = cut_lineage(
+    corpus = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select(
             "line_id", "uid", "group_no", "fingerprint"
         )
@@ -75,12 +75,12 @@ def near_copy_report(spark: SparkSession, tables_dir: str, max_distance: int = 7
     Every message that keep-first deduplication drops counts as a copy of the first kept
     message within ``max_distance`` bits. Kept messages without copies are left out.
     """
-    corpus = cut_lineage(
+    corpus = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select(
             "line_id", "uid", "body", "group_no", "name", "fingerprint"
         )
     )
-    kept = cut_lineage(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint"))
+    kept = stored(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint"))
     owners = first_kept_neighbours(corpus, kept, "line_id", max_distance=max_distance)
     is_copy = F.col("line_id") != F.col("owner")
     spreads = corpus.join(owners, "fingerprint").groupBy("owner").agg(
@@ -101,12 +101,12 @@ def wrong_drop_report(spark: SparkSession, tables_dir: str, max_distance: int =
     Similar means an overlap, the share of common words among the different words of both, of
     at least ``least_overlap``. Each such message comes with the kept one nearest in words.
     """
-    corpus = cut_lineage(
+    corpus = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select(
             "line_id", "uid", "body", "fingerprint", F.array_distinct("words").alias("words")
         )
     )
-    kept = cut_lineage(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint", "words"))
+    kept = stored(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint", "words"))
     dropped = corpus.join(kept.select("line_id"), "line_id", "left_anti")
     near = near_matches(
         dropped.select("fingerprint").distinct(), kept.select("fingerprint", "line_id"),
@@ -130,13 +130,13 @@ def trace_origin(spark: SparkSession, tables_dir: str, max_distance: int = 7) ->
     sent thousands of times costs one comparison.
     """
     t = ChatTables(spark, tables_dir)
-    corpus = cut_lineage(corpus_from_tables(t).select("line_id", "uid", "name", "group_no", "fingerprint"))
+    corpus = stored(corpus_from_tables(t).select("line_id", "uid", "name", "group_no", "fingerprint"))
     asked = t.table("id_requests").where("uid is not null").select("uid").distinct()
-    found = cut_lineage(
+    found = stored(
         corpus.join(asked, "uid", "left_semi").groupBy("uid").agg(F.min(F.struct("line_id", "fingerprint")).alias("m"))
         .select("uid", "m.line_id", "m.fingerprint")
     )
-    texts = cut_lineage(corpus.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")))
+    texts = stored(corpus.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")))
     near = near_matches(
         found.select("fingerprint").distinct(), texts, max_distance=max_distance, target_payload=("n", "first")
     ).groupBy(F.col("probe_fp").alias("fingerprint")).agg(
@@ -168,7 +168,7 @@ def novel_messages(spark: SparkSession, tables_dir: str, max_distance: int = 7)
     t = ChatTables(spark, tables_dir)
     chain = t.chain()
     corpus = corpus_from_tables(t).select("fingerprint")
-    fresh = cut_lineage(
+    fresh = stored(
         newcomers_from_tables(t, chain).select("arrival_id", "uid", "fingerprint")
     )
     return novel(fresh, corpus, "fingerprint", (), max_distance)
@@ -178,7 +178,7 @@ def novel_messages_by_group(spark: SparkSession, tables_dir: str, max_distance:
     """Screened arrivals with no corpus message of their own chat group nearby."""
     t = ChatTables(spark, tables_dir)
     corpus = corpus_from_tables(t).select("group_no", "fingerprint")
-    fresh = cut_lineage(
+    fresh = stored(
         newcomers_from_tables(t).select("arrival_id", "uid", "group_no", "fingerprint")
     )
     return novel(fresh, corpus, "fingerprint", ("group_no",), max_distance)
@@ -188,7 +188,7 @@ def admit_with_self_dedup(spark: SparkSession, tables_dir: str, max_distance: in
     """Arrivals novel against the corpus and against earlier admitted arrivals."""
     t = ChatTables(spark, tables_dir)
     corpus = corpus_from_tables(t).select("fingerprint")
-    fresh = cut_lineage(newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint"))
+    fresh = stored(newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint"))
     return admit_self(fresh, corpus, "arrival_id", "fingerprint", max_distance)
 
 
@@ -196,6 +196,6 @@ def admission_matches(spark: SparkSession, tables_dir: str, max_distance: int =
     """For each refused arrival, its closest corpus message (ties to the lowest line)."""
     t = ChatTables(spark, tables_dir)
     corpus = corpus_from_tables(t).select("line_id", "fingerprint")
-    fresh = cut_lineage(newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint"))
+    fresh = stored(newcomers_from_tables(t).select("arrival_id", "uid", "fingerprint"))
     matches = closest_matches(fresh, corpus, "line_id", "fingerprint", max_distance)
     return matches.select("arrival_id", "uid", "match_line_id", "distance")
