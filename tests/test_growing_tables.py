@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from chaffsieve.operators.hamming import near_pairs, weigh_near_pairs
 from chaffsieve.sources.store import latest_chosen
 
 
@@ -20,3 +23,13 @@ def test_values_of_chosen_records_move_once(spark):
     # one exchange for the chosen keys, one for the records
     assert len(re.findall(r"Exchange hashpartitioning", physical_plan(latest))) == 2
     assert "Broadcast" not in physical_plan(latest)
+
+
+def test_weighed_pairs_equal_the_listed_ones(spark):
+    rows = spark.range(300).select(
+        F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")).alias("cluster"),
+        F.floor(F.col("id") / 3).cast("long").alias("fingerprint"), (F.col("id") % 7 + 1).alias("n"))
+    listed = near_pairs(rows, max_distance=3, block_cols=("cluster",), payload=("n",))
+    expected = listed.agg(F.sum(F.col("n_a") * F.col("n_b"))).first()[0]
+    assert expected > 0
+    assert weigh_near_pairs(rows, "n", 3, ("cluster",)).agg(F.sum("pairs")).first()[0] == expected
