@@ -68,7 +68,7 @@ class FingerprintIndex:
 
         matched = probes.select("*", self._cell()).groupBy("cell").cogroup(entries.groupBy("cell")).applyInArrow(near, "pfp long")
         matched = matched.distinct().select(self.plan.restore(F.col("pfp")).alias("fingerprint"))
-        return newcomers.join(matched, "fingerprint", "left_anti").select(*newcomers.columns)
+        return newcomers.join(matched.hint("merge"), "fingerprint", "left_anti").select(*newcomers.columns)
 
 
 def build_index(fingerprints: DataFrame, root: str, max_distance: int = 7) -> FingerprintIndex:
