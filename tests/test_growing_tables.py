@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from chaffsieve.operators.dedup import keep_first
 from chaffsieve.operators.hamming import near_pairs, weigh_near_pairs
 from chaffsieve.sources.store import latest_chosen
 
@@ -25,6 +26,14 @@ def test_values_of_chosen_records_move_once(spark):
     assert "Broadcast" not in physical_plan(latest)
 
 
+def test_kept_ids_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 255)], "line_id long, fingerprint long")
+    kept = keep_first(rows, "line_id")
+    first_join = next(line for line in physical_plan(kept).splitlines() if "Join" in line)
+    assert "SortMergeJoin" in first_join and "LeftSemi" in first_join
+    assert [r.line_id for r in kept.orderBy("line_id").collect()] == [1, 3]
+
+
 def test_weighed_pairs_equal_the_listed_ones(spark):
     rows = spark.range(300).select(
         F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")).alias("cluster"),
