@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.corpus import WordChain, newcomers_of
+from ..plans.corpus import WordChain, screened_newcomers
 from ..plans.load_jobs import corpus_state
 from ..session import (
     attempt_path,
@@ -169,6 +169,12 @@ def _arrivals(spark, tables_dir):
     return _stream_of(spark, tables_dir, "chat_arrivals").dropDuplicates(["arrival_id"])
 
 
+def _newcomers(batch: DataFrame, chain: WordChain) -> DataFrame:
+    """Screened messages of a batch of ``_arrivals``, which holds every arrival_id once already."""
+    records, _ = msg.split_messages(batch, ["arrival_id", "arrived_at"])
+    return screened_newcomers(records, chain)
+
+
 def stream_store_upsert(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -211,9 +217,8 @@ def stream_admission(
         batch = batch.persist()
         _, rejects = msg.split_messages(batch, ["arrival_id"])
         _write_batch(rejects, f"{out}/rejects", batch_id)
-        fresh = newcomers_of(batch, chain).select("arrival_id", "uid", "raw", "fingerprint")
-        admitted = index.novel(fresh)
-        done = spark.read.parquet(_write_batch(admitted, f"{out}/admitted", batch_id))
+        fresh = _newcomers(batch, chain).select("arrival_id", "uid", "raw", "fingerprint")
+        done = spark.read.parquet(_write_batch(index.novel(fresh), f"{out}/admitted", batch_id))
         old = store.before(batch_id + 1)
         records = done.select("uid", "raw", F.col("arrival_id").alias("order"))
         store.commit_as(batch_id + 1, merge_batch(old, records, load_time_literal()),
@@ -236,7 +241,7 @@ def stream_spreading_texts(spark: SparkSession, tables_dir: str, out_dir: str |
     chain = WordChain(spark, read_table(spark, tables_dir, "lexicon"), read_table(spark, tables_dir, "stop_words"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        postings = newcomers_of(batch, chain).select(
+        postings = _newcomers(batch, chain).select(
             F.to_date("arrived_at").alias("day"), "fingerprint", "arrival_id", "name", "group_no"
         )
         _write_batch(postings, f"{out}/postings", batch_id)

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from chaffsieve.operators.dedup import keep_first
 from chaffsieve.operators.hamming import near_pairs, weigh_near_pairs
+from chaffsieve.plans.corpus import ChatTables, newcomers_of
+from chaffsieve.session import read_table
 from chaffsieve.sources.store import latest_chosen
+from chaffsieve.streaming import jobs as stream_jobs
 
 
 def physical_plan(df):
@@ -42,3 +45,11 @@ def test_weighed_pairs_equal_the_listed_ones(spark):
     expected = listed.agg(F.sum(F.col("n_a") * F.col("n_b"))).first()[0]
     assert expected > 0
     assert weigh_near_pairs(rows, "n", 3, ("cluster",)).agg(F.sum("pairs")).first()[0] == expected
+
+
+def test_messages_of_a_batch_are_not_moved_again(spark, small_dir):
+    chain = ChatTables(spark, small_dir).chain()
+    batch = read_table(spark, small_dir, "chat_arrivals").dropDuplicates(["arrival_id"]).localCheckpoint()
+    found = stream_jobs._newcomers(batch, chain).select("arrival_id", "fingerprint")
+    assert "Exchange" not in physical_plan(found)
+    assert sorted(found.collect()) == sorted(newcomers_of(batch, chain).select("arrival_id", "fingerprint").collect())
