@@ -29,6 +29,8 @@ from ..session import (
     cut_lineage,
     numbered_children,
     read_table,
+    release,
+    stored,
     work_dir,
 )
 from ..sources import messages as msg
@@ -217,8 +219,10 @@ def stream_admission(
         batch = batch.persist()
         _, rejects = msg.split_messages(batch, ["arrival_id"])
         _write_batch(rejects, f"{out}/rejects", batch_id)
-        fresh = _newcomers(batch, chain).select("arrival_id", "uid", "raw", "fingerprint")
+        # the search reads them twice
+        fresh = stored(_newcomers(batch, chain).select("arrival_id", "uid", "raw", "fingerprint"), "newcomers")
         done = spark.read.parquet(_write_batch(index.novel(fresh), f"{out}/admitted", batch_id))
+        release(fresh)
         old = store.before(batch_id + 1)
         records = done.select("uid", "raw", F.col("arrival_id").alias("order"))
         store.commit_as(batch_id + 1, merge_batch(old, records, load_time_literal()),

@@ -53,3 +53,17 @@ def test_messages_of_a_batch_are_not_moved_again(spark, small_dir):
     found = stream_jobs._newcomers(batch, chain).select("arrival_id", "fingerprint")
     assert "Exchange" not in physical_plan(found)
     assert sorted(found.collect()) == sorted(newcomers_of(batch, chain).select("arrival_id", "fingerprint").collect())
+
+
+def test_admission_makes_words_once(spark, small_dir, monkeypatch):
+    plans = []
+
+    class Index:
+        def novel(self, fresh):
+            plans.append(physical_plan(fresh))
+            return fresh
+
+    chain = ChatTables(spark, small_dir).chain()
+    monkeypatch.setattr(stream_jobs, "corpus_state", lambda *_: (chain, Index(), ""))
+    assert stream_jobs.stream_admission(spark, small_dir).count() > 0
+    assert plans and not any("Python" in plan for plan in plans)
