@@ -9,7 +9,7 @@ from ..operators.admission import admit_with_self_dedup as admit_self
 from ..operators.admission import closest_matches, novel
 from ..operators.dedup import first_kept_neighbours, keep_first, keep_first_128
 from ..operators.hamming import near_matches, near_pairs
-from ..session import stored, work_dir
+from ..session import stored, stored_alone, work_dir
 from ..sources.lines import latest_grouped_lines, read_grouped_lines, write_grouped_lines
 from .corpus import ChatTables, corpus_from_tables, newcomers_from_tables
 from .message_jobs import fingerprint_corpus_128
@@ -54,19 +54,19 @@ def dedup_summary_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chat group: corpus messages, and survivors of global and in-group dedup."""
     corpus = stored(
         corpus_from_tables(ChatTables(spark, tables_dir)).select(
-            "line_id", "uid", "group_no", "fingerprint"
+            "line_id", "group_no", "fingerprint"
         )
     )
-    kept_global = keep_first(corpus, "line_id").select("line_id", F.lit(1).alias("g"))
-    kept_group = keep_first(corpus, "line_id", block_cols=("group_no",)).select(
-        "line_id", F.lit(1).alias("b")
-    )
-    flags = corpus.join(kept_global, "line_id", "left").join(kept_group, "line_id", "left")
-    return flags.groupBy("group_no").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count("g").alias("kept_global"),
-        F.count("b").alias("kept_in_group"),
-    )
+
+    def kept(column: str, block_cols: tuple[str, ...]) -> DataFrame:
+        return stored_alone(lambda: keep_first(corpus, "line_id", block_cols=block_cols).groupBy("group_no").agg(
+            F.count(F.lit(1)).alias(column)), column)
+
+    counts = corpus.groupBy("group_no").agg(F.count(F.lit(1)).alias("messages"))
+    for part in (kept("kept_global", ()), kept("kept_in_group", ("group_no",))):
+        counts = counts.unionByName(part, allowMissingColumns=True)
+    return counts.groupBy("group_no").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("messages", "kept_global", "kept_in_group")])
 
 
 def near_copy_report(spark: SparkSession, tables_dir: str, max_distance: int = 7) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from chaffsieve.operators.dedup import keep_first
 from chaffsieve.operators.hamming import near_pairs, weigh_near_pairs
+from chaffsieve.plans import dedup_jobs, message_jobs
 from chaffsieve.plans.corpus import ChatTables, newcomers_of
-from chaffsieve.session import read_table
+from chaffsieve.session import path_exists, read_table, stored, stored_alone
 from chaffsieve.sources.store import latest_chosen
 from chaffsieve.streaming import jobs as stream_jobs
 
@@ -67,3 +68,31 @@ def test_admission_makes_words_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(stream_jobs, "corpus_state", lambda *_: (chain, Index(), ""))
     assert stream_jobs.stream_admission(spark, small_dir).count() > 0
     assert plans and not any("Python" in plan for plan in plans)
+
+
+def test_steps_of_a_stored_result_are_deleted(spark):
+    steps = [stored(spark.range(3), "before")]
+
+    def make():
+        steps.append(stored(steps[0].where("id > 0"), "step"))
+        return steps[1].where("id > 1")
+
+    result = stored_alone(make, "result")
+    assert [path_exists(spark, t._chaffsieve_folder) for t in (*steps, result)] == [True, False, True]
+    assert [r.id for r in result.collect()] == [2]
+
+
+def test_group_summary_keeps_only_its_counts(spark, small_dir, monkeypatch):
+    made = []
+
+    def noted(*args):
+        made.append(stored_alone(*args))
+        return made[-1]
+
+    monkeypatch.setattr(dedup_jobs, "stored_alone", noted)
+    rows = dedup_jobs.dedup_summary_by_group(spark, small_dir).collect()
+    assert len({r.group_no for r in rows}) == len(rows)
+    corpus = message_jobs.fingerprint_corpus(spark, small_dir).count()
+    kept, in_groups = (job(spark, small_dir).count() for job in (dedup_jobs.dedup_keep_first, dedup_jobs.dedup_within_groups))
+    assert [sum(r[i] for r in rows) for i in (1, 2, 3)] == [corpus, kept, in_groups]
+    assert [t.columns for t in made] == [["group_no", "kept_global"], ["group_no", "kept_in_group"]]
