@@ -106,17 +106,28 @@ def wrong_drop_report(spark: SparkSession, tables_dir: str, max_distance: int =
             "line_id", "uid", "body", "fingerprint", F.array_distinct("words").alias("words")
         )
     )
-    kept = stored(keep_first(corpus, "line_id", max_distance=max_distance).select("line_id", "fingerprint", "words"))
-    dropped = corpus.join(kept.select("line_id"), "line_id", "left_anti")
-    near = near_matches(
-        dropped.select("fingerprint").distinct(), kept.select("fingerprint", "line_id"),
+    # the search takes no texts along
+    prints = corpus.select("line_id", "fingerprint")
+    kept = stored_alone(lambda: keep_first(prints, "line_id", max_distance=max_distance), "kept")
+    dropped = corpus.join(kept.select("line_id").hint("merge"), "line_id", "left_anti").select("line_id", "fingerprint", "words")
+    near = stored(near_matches(
+        prints.join(kept.select("line_id").hint("merge"), "line_id", "left_anti").select("fingerprint").distinct(), kept,
         max_distance=max_distance, target_payload=("line_id",),
-    ).select(F.col("probe_fp").alias("fingerprint"), F.col("line_id_t").alias("kept_line_id"), "distance")
-    near = near.join(kept.select(F.col("line_id").alias("kept_line_id"), F.col("words").alias("kept_words")), "kept_line_id")
+    ).select(F.col("probe_fp").alias("fingerprint"), F.col("line_id_t").alias("kept_line_id"), "distance"), "near")
+    kept_words = corpus.select(F.col("line_id").alias("kept_line_id"), F.col("words").alias("kept_words"))
     common, either = F.size(F.array_intersect("words", "kept_words")), F.size(F.array_union("words", "kept_words"))
     overlap = F.when(either == 0, 1.0).otherwise(common / F.greatest(either, F.lit(1)))
-    choice = F.struct((-overlap).alias("overlap"), "kept_line_id", "distance")
-    best = dropped.join(near, "fingerprint").groupBy("line_id").agg(F.min(choice).alias("best"))
+
+    def compared(messages: DataFrame, with_kept: DataFrame) -> DataFrame:
+        return messages.join(with_kept.join(kept_words, "kept_line_id"), "fingerprint").withColumn("overlap", overlap)
+
+    # most are similar to the closest kept one, and need no other
+    closest = near.groupBy("fingerprint").agg(F.min(F.struct("distance", "kept_line_id")).alias("c")).select("fingerprint", "c.*")
+    doubtful = compared(dropped, closest).groupBy("line_id").agg(F.max("overlap").alias("overlap")).where(F.col("overlap") < least_overlap)
+    unlike = stored(corpus.join(doubtful, "line_id", "left_semi").select("line_id", "fingerprint", "words"), "unlike")
+    left = near.join(unlike.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    choice = F.struct((-F.col("overlap")).alias("overlap"), "kept_line_id", "distance")
+    best = compared(unlike, left).groupBy("line_id").agg(F.min(choice).alias("best"))
     wrong = best.where(-F.col("best.overlap") < least_overlap)
     return corpus.join(wrong, "line_id").select(
         "line_id", "uid", "body", "best.kept_line_id", "best.distance", (-F.col("best.overlap")).alias("overlap")

@@ -96,3 +96,16 @@ def test_group_summary_keeps_only_its_counts(spark, small_dir, monkeypatch):
     kept, in_groups = (job(spark, small_dir).count() for job in (dedup_jobs.dedup_keep_first, dedup_jobs.dedup_within_groups))
     assert [sum(r[i] for r in rows) for i in (1, 2, 3)] == [corpus, kept, in_groups]
     assert [t.columns for t in made] == [["group_no", "kept_global"], ["group_no", "kept_in_group"]]
+
+
+def test_only_doubtful_drops_meet_all_kept_neighbours(spark, small_dir, monkeypatch):
+    tables = {}
+
+    def noted(df, name="table"):
+        tables[name] = stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(dedup_jobs, "stored", noted)
+    found = dedup_jobs.wrong_drop_report(spark, small_dir).count()
+    dropped = tables["table"].count() - dedup_jobs.dedup_keep_first(spark, small_dir).count()
+    assert found <= tables["unlike"].count() < dropped / 2
