@@ -2,15 +2,18 @@
 
 The stages run in order; each reads what the one before kept, as a stored table. Documents
 in no language go first, then near duplicates and documents with benchmark passages. The
-rest is mixed to the target weights of its sources and cut into shards.
+rest is mixed to the target weights of its sources and cut into shards. Only the newest of
+these tables is kept.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaffsieve.llm import decontaminate, language, mixing, sharding, similar
-from chaffsieve.session import ship_package, stored
+from chaffsieve.session import release, ship_package, stored_alone
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +55,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the sharded corpus."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        if before is not None:
+            release(before)
+        before = docs
     return STAGES[-1][1](spark, docs, sf_dir)

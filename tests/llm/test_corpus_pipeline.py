@@ -1,7 +1,7 @@
 """The stages of the corpus pipeline on a small table with odd rows, made up for the test."""
 
 import corpus_pipeline
-from chaffsieve.session import stored
+from chaffsieve.session import path_exists, stored, stored_alone
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +48,18 @@ def test_missing_languages_are_predicted(spark, tmp_path):
     rows += [(20, "the weather with this thing", None, "s", 1), (21, "другое слово и письмо", None, "s", 1), (22, "the other", "ru", "s", 1)]
     kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
     assert {r.doc_id: r.lang for r in kept.collect() if r.doc_id >= 20} == {20: "en", 21: "ru", 22: "ru"}
+
+
+def test_only_the_newest_corpus_is_kept(spark, tmp_path, monkeypatch):
+    made = []
+
+    def noted(*args):
+        made.append(stored_alone(*args))
+        return made[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "stored_alone", noted)
+    rows = [(i, " ".join(f"word{chr(97 + (i * 5 + k) % 26)}{chr(97 + k)}" for k in range(20)), "en", "s", 1) for i in range(30)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "nothing of this")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    assert [path_exists(spark, t._chaffsieve_folder) for t in made] == [False, False, False, True]
